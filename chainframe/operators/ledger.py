@@ -18,7 +18,7 @@ KEY = ["token_address", "address"]
 POSITION = ["block_number", "transaction_index", "log_index"]
 
 
-def legs(transfers: DataFrame, require_tx_index: bool = False) -> DataFrame:
+def legs(transfers: DataFrame, require_tx_index: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Leg 0 debits the sender, leg 1 credits the recipient; zero-address legs dropped.
 
     Output: token_address, address, block_number, transaction_index, log_index,
@@ -34,6 +34,7 @@ def legs(transfers: DataFrame, require_tx_index: bool = False) -> DataFrame:
         "block_number",
         tx.alias("transaction_index"),
         "log_index",
+        *extra,
         F.inline(
             F.array(
                 F.struct(
@@ -83,7 +84,7 @@ def block_deltas(legs_df: DataFrame) -> DataFrame:
     return balances(legs_df, KEY + ["block_number"], "delta")
 
 
-def balance_history(legs_df: DataFrame, bucket_blocks: int = 1000) -> DataFrame:
+def balance_history(legs_df: DataFrame, bucket_blocks: int = 1000, tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """The running balance after every leg, in chain order, per token and address.
 
     A window partitioned by (token, address) alone would put a hot exchange
@@ -92,7 +93,7 @@ def balance_history(legs_df: DataFrame, bucket_blocks: int = 1000) -> DataFrame:
     prefix of the totals of the key's earlier buckets.  The totals table has one
     row per key and bucket, so its own window stays small for any key.
     """
-    order = POSITION + ["leg"]
+    order = POSITION + list(tiebreak) + ["leg"]
     b = legs_df.withColumn("_bucket", F.expr(f"block_number div {bucket_blocks}"))
     inner = Window.partitionBy(*KEY, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = b.select(
