@@ -63,8 +63,16 @@ def hex_to_radix_limbs_sql(hex_sql: str, ndigits: int, base: int, n_limbs: int)
 
 
 def hex_to_limbs_sql(hex_sql: str, ndigits: int = 64) -> str:
-    """Limbs of an unsigned fixed-width hex string (no ``0x``)."""
-    return hex_to_radix_limbs_sql(hex_sql, ndigits, BASE, N_LIMBS)
+    """Canonical limbs (each in [0, 10^9)) of an unsigned fixed-width hex string (no ``0x``).
+
+    The raw piece-times-weight sums can reach 2.7e18 per limb, so they are
+    carried once here; summing canonical limbs then stays exact for billions
+    of rows.  Up to 256 bits the carry out of the ninth limb is zero.
+    """
+    if ndigits > 64:
+        raise ValueError("at most 256 bits")
+    raw = hex_to_radix_limbs_sql(hex_sql, ndigits, BASE, N_LIMBS)
+    return f"slice({normalize_limbs_sql(raw)}, 1, {N_LIMBS})"
 
 
 def signed_hex_to_limbs_sql(hex_sql: str, ndigits: int = 64) -> str:

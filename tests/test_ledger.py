@@ -63,3 +63,14 @@ def test_exact_wide_sum_is_mints_minus_burns(spark, sf001):
             e[1] += b
     got = {r.token_address: (r.minted, r.burned, r.net_supply) for r in P.exact_wide_sum(spark, sf001).collect()}
     assert got == {k: (str(a), str(b), str(a - b)) for k, (a, b) in exp.items()}
+
+
+def test_sums_of_large_amounts_do_not_overflow(spark):
+    from chainframe.functions import wide
+
+    # made-up amounts near 2^256, many per key, to stress per-limb sums
+    vals = [(2**256 - 1 - i * 7919) for i in range(400)]
+    df = spark.createDataFrame([(i % 2, format(v, "064x")) for i, v in enumerate(vals)], "k int, h string")
+    limbs = df.selectExpr("k", f"{wide.hex_to_limbs_sql('h')} as l")
+    got = {r.k: r.s for r in limbs.groupBy("k").agg(wide.sum_limbs("l").alias("s")).collect()}
+    assert got == {k: str(sum(v for i, v in enumerate(vals) if i % 2 == k)) for k in (0, 1)}
