@@ -110,3 +110,17 @@ def exact_wide_sum(spark: SparkSession, root: str) -> DataFrame:
         wide.sum_limbs("_b").alias("burned"),
         wide.sum_limbs("_n").alias("net_supply"),
     )
+
+
+def custom_transform(spark: SparkSession, root: str, fns=None) -> DataFrame:
+    """Chain user functions over the decoded transfers; each may change the row count.
+
+    By default: split transfers into legs (two rows per transfer), then keep
+    the non-zero ones, with their amounts still exact.
+    """
+    from ..streaming.hooks import apply_transforms
+
+    fns = fns or (L.legs, lambda df: df.where(F.col("delta") != "0"))
+    return apply_transforms(transfers_of(spark, root), *fns).select(
+        "token_address", "address", "block_number", "transaction_index", "log_index", "leg", "delta"
+    )

@@ -55,10 +55,11 @@ def run_fold(
     state_cols = [c.strip().split(" ")[0] for c in state_ddl.split(",")]
 
     def apply(key, rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        state = None if start.empty or bool(start.iloc[0]["deleted"]) else {c: start.iloc[0][c] for c in state_cols}
+        known = not start.empty and pd.notna(start.iloc[0]["block_number"])
+        state = None if not known or bool(start.iloc[0]["deleted"]) else {c: start.iloc[0][c] for c in state_cols}
         out_rows = []
         if rows.empty:
-            out_rows.append({**dict(zip(keys, key)), "block_number": int(start.iloc[0]["block_number"]) if not start.empty else 0,
+            out_rows.append({**dict(zip(keys, key)), "block_number": int(start.iloc[0]["block_number"]) if known else 0,
                              "deleted": True, **{c: None for c in state_cols}})
         else:
             rows = rows.sort_values(POSITION)
@@ -96,7 +97,12 @@ def run_fold(
                 cand = snaps.join(lo, keys).where(F.col("block_number") < F.col("_lo")).drop("_lo")
                 start = sinks.latest_by_key(cand, keys, ["block_number"]).select(*[c.split(" ")[0] for c in snap_schema.split(", ")])
             # Keys whose rows all vanished still get a (tombstone) snapshot: group them with no rows.
-            result = fold_rows.groupBy(*keys).cogroup(start.join(lo.select(*keys), keys, "right").groupBy(*keys)).applyInPandas(
+            lo_keys = lo.select(*[F.col(k).alias(f"_lk_{k}") for k in keys])
+            cond = reduce(lambda a, b: a & b, [start[k] == lo_keys[f"_lk_{k}"] for k in keys])
+            start_all = start.join(lo_keys, cond, "right").select(
+                *[F.col(f"_lk_{k}").alias(k) for k in keys], *[c for c in start.columns if c not in keys]
+            )
+            result = fold_rows.groupBy(*keys).cogroup(start_all.groupBy(*keys)).applyInPandas(
                 apply, snap_schema
             )
             FD.write_batch(result, t.snapshots, batch_id)

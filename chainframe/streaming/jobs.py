@@ -177,7 +177,7 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
             seen = _seen_seq(spark, batch, t).persist()
             rb = FD.known_rollbacks(spark, feed, seen).persist()
             stored = FD.read_table_or_empty(spark, t.legs, LEG_SCHEMA)
-            committed = sinks.read_committed(stored, _progress(spark, t)) if batch_id > 0 else stored.limit(0)
+            committed = (sinks.read_committed(stored, _progress(spark, t)) if batch_id > 0 else stored.limit(0)).drop("batch_id")
             live_stored = drop_void(committed, rb)
             ident = ["block_number", "block_hash", "log_index", "leg"]
             tr = decode_two_party(valid_two_party(batch))
