@@ -199,3 +199,34 @@ def sum_decimal_text(text_sql: str) -> Column:
     """
     arr = "array(" + ", ".join(f"coalesce(sum({decimal_limb_sql(text_sql, j)}), 0L)" for j in range(N_LIMBS)) + ")"
     return F.expr(limbs_to_decimal_sql(arr))
+
+
+# DataFrame helpers for hot decode paths -------------------------------------
+
+
+def with_word_limbs(df, hex_sql: str, out: str):
+    """Add ``out``: canonical limbs of a 64-digit unsigned hex word, without lambdas.
+
+    The raw limb sums are projected once, then carried limb by limb with plain
+    ``%`` and ``div`` (all terms are non-negative), so the whole decode stays in
+    generated code.
+    """
+    from pyspark.sql import functions as F
+
+    raw = f"_{out}_raw"
+    df = df.withColumn(raw, F.expr(hex_to_radix_limbs_sql(hex_sql, 64, BASE, N_LIMBS)))
+    carry = "0L"
+    digits = []
+    for j in range(N_LIMBS):
+        t = f"_{out}_t{j}"
+        df = df.withColumn(t, F.expr(f"{raw}[{j}] + {carry}"))
+        digits.append(f"{t} % {BASE}L")
+        carry = f"{t} div {BASE}L"
+    df = df.withColumn(out, F.expr("array(" + ", ".join(digits) + ")"))
+    return df.drop(raw, *[f"_{out}_t{j}" for j in range(N_LIMBS)])
+
+
+def canonical_limbs_to_decimal_sql(limbs_sql: str) -> str:
+    """Base-10 text of canonical non-negative limbs (each in [0, 10^9)), without lambdas."""
+    parts = ", ".join(f"lpad(cast({limbs_sql}[{j}] as string), 9, '0')" for j in reversed(range(N_LIMBS)))
+    return f"regexp_replace(concat({parts}), '^0+(?=[0-9])', '')"

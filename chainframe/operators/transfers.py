@@ -47,13 +47,13 @@ def two_party_rejects(logs: DataFrame, topic0: str = TRANSFER_TOPIC) -> DataFram
 def decode_two_party(valid: DataFrame, a: str = "from_address", b: str = "to_address", v: str = "amount") -> DataFrame:
     """Add party columns from topics 1 and 2, and the data word as exact text and limbs."""
     word = "substring(lower(data), 3, 64)"
-    return (
+    df = (
         valid.withColumn("token_address", F.lower("address"))
         .withColumn(a, F.expr(H.address_of_word_sql("substring(element_at(topics, 2), 3, 64)")))
         .withColumn(b, F.expr(H.address_of_word_sql("substring(element_at(topics, 3), 3, 64)")))
-        .withColumn(f"{v}_limbs", F.expr(wide.hex_to_limbs_sql(word)))
-        .withColumn(v, F.expr(wide.limbs_to_decimal_sql(f"{v}_limbs")))
     )
+    df = wide.with_word_limbs(df, word, f"{v}_limbs")
+    return df.withColumn(v, F.expr(wide.canonical_limbs_to_decimal_sql(f"{v}_limbs")))
 
 
 def canonical_transfers(
