@@ -159,3 +159,55 @@ def purge_past_cursor(sink_rows: DataFrame, cursor: int | None) -> DataFrame:
     if cursor is None:
         return sink_rows.limit(0)
     return sink_rows.where(F.col("block_number") <= cursor)
+
+
+# Reference SQL (DuckDB) over the same tables.
+_SURVIVING_HEADERS_SQL = """
+rb AS (SELECT DISTINCT stream_id, seq, safe_block FROM rollbacks),
+s AS (SELECT * FROM block_headers h WHERE NOT EXISTS (
+        SELECT 1 FROM rb WHERE rb.stream_id = h.stream_id AND rb.seq > h.seq AND rb.safe_block < h.block_number)),
+w AS (SELECT stream_id, block_number, max(seq) AS seq, arg_max(block_hash, seq) AS block_hash,
+             arg_max(parent_hash, seq) AS parent_hash FROM s GROUP BY stream_id, block_number)"""
+
+FINALIZED_WATERMARK_SQL = """
+WITH m AS (
+  SELECT stream_id, seq, max(finalized_number) OVER (
+           PARTITION BY stream_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS watermark_number
+  FROM head_reports)
+SELECT m.stream_id, m.seq, m.watermark_number,
+       (SELECT r.finalized_hash FROM head_reports r
+        WHERE r.stream_id = m.stream_id AND r.seq <= m.seq AND r.finalized_number = m.watermark_number
+        ORDER BY r.seq LIMIT 1) AS watermark_hash
+FROM m
+"""
+
+CANONICAL_BLOCKS_SQL = f"""
+WITH {_SURVIVING_HEADERS_SQL}
+SELECT stream_id, block_number, seq, block_hash,
+       CASE WHEN lag(block_hash) OVER (PARTITION BY stream_id ORDER BY block_number) IS NULL THEN NULL
+            ELSE lower(lag(block_hash) OVER (PARTITION BY stream_id ORDER BY block_number)) = lower(parent_hash)
+       END AS parent_ok
+FROM w
+"""
+
+UNFINALIZED_TAIL_SQL = f"""
+WITH {_SURVIVING_HEADERS_SQL},
+wm AS (SELECT stream_id, max(finalized_number) AS wm FROM head_reports
+       WHERE finalized_number IS NOT NULL GROUP BY stream_id),
+t AS (SELECT w.stream_id, w.block_number, w.block_hash,
+             row_number() OVER (PARTITION BY w.stream_id ORDER BY w.block_number DESC) AS rn
+      FROM w LEFT JOIN wm USING (stream_id)
+      WHERE wm.wm IS NULL OR w.block_number >= wm.wm)
+SELECT stream_id, block_number, block_hash FROM t WHERE rn <= 1000
+"""
+
+ROLLBACK_ROWS_SQL = """
+WITH rb AS (SELECT DISTINCT stream_id, seq, safe_block FROM rollbacks)
+SELECT rb.stream_id, rb.seq, rb.safe_block,
+       (SELECT count(*) FROM evm_logs e WHERE e.stream_id = rb.stream_id AND e.seq < rb.seq
+          AND e.block_number > rb.safe_block) AS removed,
+       (SELECT count(*) FROM evm_logs e WHERE e.stream_id = rb.stream_id AND NOT EXISTS (
+          SELECT 1 FROM rb r2 WHERE r2.stream_id = e.stream_id AND r2.seq > e.seq
+            AND r2.safe_block < e.block_number)) AS remaining
+FROM rb
+"""

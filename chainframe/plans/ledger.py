@@ -124,3 +124,41 @@ def custom_transform(spark: SparkSession, root: str, fns=None) -> DataFrame:
     return apply_transforms(transfers_of(spark, root), *fns).select(
         "token_address", "address", "block_number", "transaction_index", "log_index", "leg", "delta"
     )
+
+
+def canonical_transfers_sql(zero: str = ZERO_ADDRESS) -> str:
+    """DuckDB CTEs ``rb`` and ``t``: valid transfers of surviving deliveries, once per log."""
+    from ..operators.transfers import TRANSFER_TOPIC
+
+    return f"""
+rb AS (SELECT DISTINCT stream_id, seq, safe_block FROM rollbacks),
+l AS (
+  SELECT * FROM evm_logs e
+  WHERE lower(topic0) = '{TRANSFER_TOPIC}' AND len(topics) = 3
+    AND len(list_filter(topics, lambda x: NOT coalesce(regexp_full_match(x, '0x[0-9a-fA-F]{{64}}'), false))) = 0
+    AND coalesce(regexp_full_match(data, '0x[0-9a-fA-F]{{64}}'), false)
+    AND NOT EXISTS (SELECT 1 FROM rb WHERE rb.stream_id = e.stream_id AND rb.seq > e.seq
+                    AND rb.safe_block < e.block_number)),
+t AS (
+  SELECT DISTINCT ON (block_number, block_hash, log_index) *,
+         lower(address) AS token_address,
+         '0x' || lower(substr(topics[2], 27)) AS from_address,
+         '0x' || lower(substr(topics[3], 27)) AS to_address
+  FROM l ORDER BY block_number, block_hash, log_index, seq)"""
+
+
+TRANSFER_COUNTS_SQL = f"""
+WITH {canonical_transfers_sql()}
+SELECT token_address, from_address AS address, count(*) AS send_count
+FROM t WHERE from_address <> '{ZERO_ADDRESS}' GROUP BY 1, 2
+"""
+
+TOUCHED_ADDRESSES_SQL = f"""
+WITH {canonical_transfers_sql()},
+sides AS (
+  SELECT block_number // 100 AS batch_id, token_address, from_address AS address, true AS sent FROM t
+  UNION ALL
+  SELECT block_number // 100, token_address, to_address, false FROM t)
+SELECT batch_id, token_address, address, bool_or(sent) AS sent
+FROM sides WHERE address <> '{ZERO_ADDRESS}' GROUP BY 1, 2, 3
+"""

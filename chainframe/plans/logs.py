@@ -252,3 +252,38 @@ def export_transfer_rows(spark: SparkSession, root: str, out_path: str | None =
     rows.write.mode("overwrite").json(path)
     schema = "block bigint, log_index int, timestamp bigint, token string, `from` string, `to` string, value string"
     return spark.read.schema(schema).json(path)
+
+
+# Reference SQL (DuckDB) over the same tables, stating each rule independently.
+LOG_COLUMNS_SQL = (
+    "stream_id, seq, block_number, block_hash, transaction_hash, transaction_index, log_index, "
+    "address, topic0, topics, data"
+)
+
+SCAN_EVM_LOGS_SQL = "SELECT * FROM evm_logs WHERE block_number >= 0"
+
+RESUME_FROM_CURSOR_SQL = (
+    "SELECT stream_id, seq, block_number, block_hash, transaction_index, log_index, address, topics, data "
+    "FROM evm_logs WHERE block_number >= 0"
+)
+
+SELECT_FIELDS_SQL = "SELECT block_number, block_hash, log_index, address, topics, data FROM evm_logs"
+
+FILTER_LOGS_SQL = f"""
+SELECT {LOG_COLUMNS_SQL} FROM evm_logs
+WHERE lower(topic0) IN ('{ERC20_TRANSFER.topic0}')
+"""
+
+UNION_LOG_FILTERS_SQL = f"""
+SELECT stream_id, seq, block_number, block_hash, transaction_index, log_index, address, topic0, topics, data
+FROM evm_logs
+WHERE lower(topic0) IN ('{ERC20_TRANSFER.topic0}', '{ERC20_APPROVAL.topic0}')
+   OR lower(topic0) IN ('{V3_SWAP.topic0}', '{ERC20_TRANSFER.topic0}')
+"""
+
+TX_HASHES_PER_BLOCK_SQL = """
+WITH d AS (SELECT DISTINCT stream_id, seq, block_number, block_hash, log_index, transaction_hash FROM evm_logs)
+SELECT stream_id, seq, block_number, block_hash,
+       list(transaction_hash ORDER BY log_index) AS tx_hashes, CAST(count(*) AS INTEGER) AS n_logs
+FROM d GROUP BY stream_id, seq, block_number, block_hash
+"""

@@ -142,3 +142,21 @@ def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
     return sinks.latest_by_key(rows, ["token_address", "block_number"], ["batch_id", "seq"]).select(
         "token_address", "block_number", "rolling_volume", "seq"
     )
+
+
+BATCH_EVENT_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT CASE
+      WHEN lower(topic0) = '{ERC20_TRANSFER.topic0}' AND len(topics) = 3
+           AND len(list_filter(topics, lambda x: NOT coalesce(regexp_full_match(x, '0x[0-9a-fA-F]{{64}}'), false))) = 0
+           AND coalesce(regexp_full_match(data, '0x[0-9a-fA-F]{{64}}'), false) THEN 'transfers'
+      WHEN lower(topic0) = '{V3_SWAP.topic0}' AND len(topics) = 3
+           AND len(list_filter(topics, lambda x: NOT coalesce(regexp_full_match(x, '0x[0-9a-fA-F]{{64}}'), false))) = 0
+           AND coalesce(regexp_full_match(data, '0x([0-9a-fA-F]{{64}}){{5}}'), false) THEN 'swaps'
+    END AS output,
+    block_number // 100 AS batch_id
+  FROM evm_logs)
+SELECT output, batch_id, count(*) AS n,
+       sum(count(*)) OVER (PARTITION BY output ORDER BY batch_id) AS running_total
+FROM c WHERE output IS NOT NULL GROUP BY output, batch_id
+"""
