@@ -230,3 +230,47 @@ def canonical_limbs_to_decimal_sql(limbs_sql: str) -> str:
     """Base-10 text of canonical non-negative limbs (each in [0, 10^9)), without lambdas."""
     parts = ", ".join(f"lpad(cast({limbs_sql}[{j}] as string), 9, '0')" for j in reversed(range(N_LIMBS)))
     return f"regexp_replace(concat({parts}), '^0+(?=[0-9])', '')"
+
+
+def with_word_decimals(df, specs):
+    """Add exact base-10 text columns of 64-digit lower-case hex word columns.
+
+    ``specs`` lists ``(word, wide_sql, signed_sql, out)``: the word is read as
+    two's complement where ``signed_sql`` holds, and ``out`` is null where
+    ``wide_sql`` is false, so rows of other types skip the work.  A negative
+    word is rendered as ``-(~w + 1)``: its complement's limbs with one added at
+    the bottom of the carry chain.  The carry chain is plain integer
+    arithmetic, so the whole decode stays in generated code; all words share
+    the same four projections.
+    """
+    from pyspark.sql import functions as F
+
+    def stage(frame, cols):
+        return frame.select("*", *[F.expr(e).alias(n) for n, e in cols.items()])
+
+    neg = {out: f"_{out}_neg" for _, _, _, out in specs}
+    h = {out: f"_{out}_h" for _, _, _, out in specs}
+    r = {out: f"_{out}_r" for _, _, _, out in specs}
+    df = stage(df, {
+        neg[out]: f"coalesce({signed}, false) AND substring({word}, 1, 1) IN ('8','9','a','b','c','d','e','f')"
+        for word, _, signed, out in specs
+    })
+    flip = "translate({}, '0123456789abcdef', 'fedcba9876543210')"
+    df = stage(df, {
+        h[out]: f"if(coalesce({wide}, false), if({neg[out]}, {flip.format(word)}, {word}), null)"
+        for word, wide, _, out in specs
+    })
+    df = stage(df, {r[out]: hex_to_radix_limbs_sql(h[out], 64, BASE, N_LIMBS) for *_, out in specs})
+    texts = {}
+    for *_, out in specs:
+        carry = f"if({neg[out]}, 1L, 0L)"
+        limbs = []
+        for j in range(N_LIMBS):
+            t = f"({r[out]}[{j}] + {carry})"
+            limbs.append(f"{t} % {BASE}L")
+            carry = f"({t} div {BASE}L)"
+        parts = ", ".join(f"lpad(cast({x} as string), 9, '0')" for x in reversed(limbs))
+        text = f"regexp_replace(concat({parts}), '^0+(?=[0-9])', '')"
+        texts[out] = f"if({h[out]} IS NULL, NULL, concat(if({neg[out]}, '-', ''), {text}))"
+    df = stage(df, texts)
+    return df.drop(*neg.values(), *h.values(), *r.values())
