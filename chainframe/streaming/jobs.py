@@ -167,9 +167,13 @@ def _limbs(prefix: str) -> str:
     return "array(" + ", ".join(f"{prefix}{j}" for j in range(N)) + ")"
 
 
-def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int = 1000):
+def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int = 1000, history: bool = True):
     """Per batch: apply known rollbacks, keep new surviving legs, store them per block,
-    write their balance history, and re-emit totals of every key whose legs changed."""
+    write their balance history, and re-emit totals of every key whose legs changed.
+
+    With ``history`` off only totals are kept; then chain order within a block
+    is not needed and a transfer without transaction_index does not fail.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -185,7 +189,7 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
                 "stream_id", "seq", "block_number", "block_hash", "transaction_index", "log_index",
                 "token_address", "from_address", "to_address", "amount_limbs",
             ), rb))
-            legs = L.legs(tr, require_tx_index=True, extra=("stream_id", "seq", "block_hash"))
+            legs = L.legs(tr, require_tx_index=history, extra=("stream_id", "seq", "block_hash"))
             new = legs.join(live_stored.select(*ident), ident, "left_anti")
             new = new.select(
                 "token_address", "address", "block_number", "transaction_index", "log_index", "leg",
@@ -193,23 +197,24 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
             ).persist()
             FD.write_batch(new, t.legs, batch_id)
 
-            # Balance history: opening balance from surviving stored legs, running sum within the batch.
             touched = new.select(*L.KEY).distinct()
-            opening = live_stored.join(touched, L.KEY, "left_semi").groupBy(*L.KEY).agg(
-                *[F.sum(f"d{j}").alias(f"o{j}") for j in range(N)]
-            )
-            hist_in = new.withColumn("delta_limbs", F.expr(_limbs("d")))
-            hist = L.balance_history(hist_in, bucket_blocks).withColumn("_nb", F.expr(wide.decimal_to_limbs_sql("new_balance")))
-            keyed = hist.join(opening, L.KEY, "left").join(
-                new.select(*L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash"),
-                [*L.KEY, *L.POSITION, "leg"],
-            )
-            total = "array(" + ", ".join(f"_nb[{j}] + coalesce(o{j}, 0L)" for j in range(N)) + ")"
-            FD.write_batch(
-                keyed.select(*L.KEY, *L.POSITION, "leg", "stream_id", "seq",
-                             F.expr(wide.limbs_to_decimal_sql(total)).alias("new_balance")),
-                t.history, batch_id,
-            )
+            if history:
+                # Balance history: opening balance from surviving stored legs, running sum within the batch.
+                opening = live_stored.join(touched, L.KEY, "left_semi").groupBy(*L.KEY).agg(
+                    *[F.sum(f"d{j}").alias(f"o{j}") for j in range(N)]
+                )
+                hist_in = new.withColumn("delta_limbs", F.expr(_limbs("d")))
+                hist = L.balance_history(hist_in, bucket_blocks).withColumn("_nb", F.expr(wide.decimal_to_limbs_sql("new_balance")))
+                keyed = hist.join(opening, L.KEY, "left").join(
+                    new.select(*L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash"),
+                    [*L.KEY, *L.POSITION, "leg"],
+                )
+                total = "array(" + ", ".join(f"_nb[{j}] + coalesce(o{j}, 0L)" for j in range(N)) + ")"
+                FD.write_batch(
+                    keyed.select(*L.KEY, *L.POSITION, "leg", "stream_id", "seq",
+                                 F.expr(wide.limbs_to_decimal_sql(total)).alias("new_balance")),
+                    t.history, batch_id,
+                )
 
             # Totals of keys changed by new legs or by rollbacks that voided stored legs.
             voided = committed.join(live_stored.select(*ident), ident, "left_anti").select(*L.KEY)
@@ -238,9 +243,14 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
     return process
 
 
-def run_ledger(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int = 1) -> Tables:
+def run_ledger(
+    spark: SparkSession, feed: str, out: str, max_files_per_trigger: int = 1, history: bool = True
+) -> Tables:
+    """Run the ledger stream over everything landed; ``history`` off keeps totals only."""
     t = Tables(out)
-    FD.run_to_end(FD.read_log_stream(spark, feed, max_files_per_trigger), ledger_batch(spark, feed, t), t.checkpoint)
+    FD.run_to_end(
+        FD.read_log_stream(spark, feed, max_files_per_trigger), ledger_batch(spark, feed, t, history=history), t.checkpoint
+    )
     return t
 
 
