@@ -182,7 +182,9 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
             rb = FD.known_rollbacks(spark, feed, seen).persist()
             stored = FD.read_table_or_empty(spark, t.legs, LEG_SCHEMA)
             committed = (sinks.read_committed(stored, _progress(spark, t)) if batch_id > 0 else stored.limit(0)).drop("batch_id")
-            live_stored = drop_void(committed, rb)
+            # One map-side pass flags stored legs voided by known rollbacks.
+            flagged = drop_void(committed, rb, keep_flag=True)
+            live_stored = flagged.where(~F.col("void")).drop("void")
             ident = ["block_number", "block_hash", "log_index", "leg"]
             tr = decode_two_party(valid_two_party(batch))
             tr = once_per_log(drop_void(tr.select(
@@ -217,7 +219,8 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
                 )
 
             # Totals of keys changed by new legs or by rollbacks that voided stored legs.
-            voided = committed.join(live_stored.select(*ident), ident, "left_anti").select(*L.KEY)
+            # Keys that lost a leg; a re-delivered identical leg only makes its key recomputed.
+            voided = flagged.where(F.col("void")).select(*L.KEY)
             changed = touched.unionByName(voided).distinct()
             now = live_stored.unionByName(new).join(changed, L.KEY, "left_semi")
             agg = now.groupBy(*L.KEY).agg(
