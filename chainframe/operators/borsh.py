@@ -136,6 +136,17 @@ def fields_sql(fields: tuple[Field, ...], body: str, start) -> tuple[str, object
 BODY = "lower(regexp_replace(data, '^0x', ''))"
 
 
+def fixed_columns(df: DataFrame, **exprs: str) -> DataFrame:
+    """Add columns through a one-row ``inline`` so that each is computed once per row.
+
+    Filters on later columns (such as a reject reason) are pushed down through
+    projections by substituting the projected expressions; a generator is not
+    rewritten that way, so a body or name referenced many times is not
+    re-evaluated at every reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[F.expr(e).alias(n) for n, e in exprs.items()]))))
+
+
 @dataclass
 class DecodedRows:
     rows: DataFrame
@@ -146,6 +157,61 @@ def _case(pairs: list[tuple[str, str]], key: str = "_name") -> str:
     return "CASE " + " ".join(f"WHEN {key} = '{n}' THEN {v}" for n, v in pairs) + " END"
 
 
+def _array_sql(vals: list) -> str:
+    if not vals:
+        return "cast(array() as array<string>)"
+    return f"array({', '.join(repr(v) for v in vals)})"
+
+
+def _lookup_sql(entries: dict[str, str]) -> str:
+    """A constant map from layout name to a SQL constant."""
+    return "map(" + ", ".join(f"'{k}', {v}" for k, v in entries.items()) + ")"
+
+
+def _static_args(df: DataFrame, layouts: list[InstructionLayout], body: str) -> tuple[DataFrame, str]:
+    """Add per-slot values of fixed-size layouts; return the SQL of their argument map.
+
+    Argument ``i`` of every fixed-size layout sits at a constant offset, so
+    slot ``i`` is decoded by one ``CASE`` over the types that some layout puts
+    there, reading at the offset looked up for the row's layout.  Code size
+    then follows the widest layout and the handful of types, not the number of
+    layouts.
+    """
+    width = max((len(l.args) for l in layouts), default=0)
+    offsets, types, names = {}, {}, {}
+    for l in layouts:
+        off, offs = len(l.prefix) // 2, []
+        for f in l.args:
+            offs.append(off)
+            off += static_size(f.type)
+        offsets[l.name] = "array(" + ", ".join(str(o) for o in offs) + ")" if offs else "cast(array() as array<int>)"
+        types[l.name] = _array_sql([f.type for f in l.args])
+        names[l.name] = _array_sql([f.name for f in l.args])
+    df = df.select(
+        "*",
+        F.expr(f"try_element_at({_lookup_sql(types)}, _name)").alias("_st"),
+        F.expr(f"try_element_at({_lookup_sql(offsets)}, _name)").alias("_so"),
+    )
+    df = df.select(
+        "*",
+        *[F.expr(f"try_element_at(_st, {i + 1})").alias(f"_t{i}") for i in range(width)],
+        *[F.expr(f"try_element_at(_so, {i + 1})").alias(f"_o{i}") for i in range(width)],
+    )
+    values = []
+    for i in range(width):
+        here = sorted({l.args[i].type for l in layouts if len(l.args) > i})
+        whens = []
+        for t in here:
+            piece = decode_type(t, body, f"_o{i}")
+            v = piece.value if piece.scalar else f"to_json({piece.value})"
+            whens.append(f"WHEN _t{i} = '{t}' THEN {v}")
+        values.append(f"CASE {' '.join(whens)} END")
+    df = df.select("*", *[F.expr(v).alias(f"_v{i}") for i, v in enumerate(values)])
+    arr = f"slice(array({', '.join(f'_v{i}' for i in range(width))}), 1, size(_st))" if width else "cast(array() as array<string>)"
+    m = f"if(_st IS NULL, NULL, map_from_arrays(try_element_at({_lookup_sql(names)}, _name), {arr}))"
+    return df, m
+
+
 def decode_instructions(
     ins: DataFrame, program_id: str, layouts: tuple[InstructionLayout, ...], strict: bool = False
 ) -> DecodedRows:
@@ -155,34 +221,56 @@ def decode_instructions(
     bytes.  ``accounts`` maps each role to the account at its position (null
     when missing); ``args`` maps argument names to text.  With ``strict`` a
     row of the program with an unknown prefix fails the job.
+
+    Fixed-size layouts decode slot by slot (see ``_static_args``); only the
+    layouts with options, strings or vectors carry per-layout expressions.
     """
     body = "_body"
-    df = ins.where(F.col("program_id") == program_id).withColumn("_body", F.expr(BODY))
     ordered = sorted(layouts, key=lambda l: -len(l.prefix))
     match = "CASE " + " ".join(f"WHEN startswith(_body, '{l.prefix}') THEN '{l.name}'" for l in ordered) + " END"
-    df = df.withColumn("_name", F.expr(match))
+    df = fixed_columns(ins.where(F.col("program_id") == program_id), _body=BODY)
+    df = fixed_columns(df, _name=match)
     if strict:
         df = df.withColumn("_name", F.when(F.col("_name").isNull(), F.raise_error(F.lit("unknown instruction prefix"))).otherwise(F.col("_name")))
-    args, sizes, checks, accts = [], [], [], []
-    for l in layouts:
+    fixed = [l for l in layouts if all(static_size(f.type) is not None for f in l.args)]
+    varied = [l for l in layouts if l not in fixed]
+    sizes = {l.name: str(len(l.prefix) // 2 + sum(static_size(f.type) for f in l.args)) for l in fixed}
+    dyn_args, dyn_sizes, dyn_checks = [], [], []
+    for l in varied:
         m, size, check = fields_sql(l.args, body, len(l.prefix) // 2)
-        args.append((l.name, m))
-        sizes.append((l.name, str(size)))
-        checks.append((l.name, check))
-        roles = ", ".join(f"'{r}', try_element_at(accounts, {i + 1})" for i, r in enumerate(l.roles))
-        accts.append((l.name, f"map({roles})" if roles else "cast(map() as map<string,string>)"))
+        dyn_args.append((l.name, m))
+        dyn_sizes.append((l.name, str(size)))
+        dyn_checks.append((l.name, check))
+    roles = _lookup_sql({l.name: _array_sql(list(l.roles)) for l in layouts})
     nbytes = "(length(_body) div 2)"
+    size_sql = "coalesce(" + ", ".join(
+        ([f"try_element_at({_lookup_sql(sizes)}, _name)"] if sizes else []) + ([_case(dyn_sizes)] if varied else [])
+    ) + ")"
+    varied_names = ", ".join(f"'{l.name}'" for l in varied)
+    bad_tag = f"_name IN ({varied_names}) AND NOT coalesce({_case(dyn_checks)}, false)" if varied else "false"
     reason = (
         "CASE WHEN _name IS NULL THEN 'unknown_prefix' "
         "WHEN NOT (_body rlike '^([0-9a-f]{2})*$') THEN 'not_hex' "
-        f"WHEN {nbytes} <> ({_case(sizes)}) THEN 'bad_length' "
-        f"WHEN NOT coalesce({_case(checks)}, false) THEN 'bad_tag' END"
+        f"WHEN {nbytes} <> {size_sql} THEN 'bad_length' "
+        f"WHEN {bad_tag} THEN 'bad_tag' END"
     )
     df = df.withColumn("_reason", F.expr(reason))
     pos = ["slot", "transaction_index", "instruction_index"]
-    rows = df.where(F.col("_reason").isNull()).select(
+    good = df.where(F.col("_reason").isNull())
+    parts = []
+    if fixed:
+        good, static_map = _static_args(good, fixed, body)
+        parts.append(static_map)
+    if varied:
+        parts.append(_case(dyn_args))
+    args = parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+    rows = good.select(
         *pos, F.col("_name").alias("instruction"),
-        F.expr(_case(accts)).alias("accounts"), F.expr(_case(args)).alias("args"),
+        F.expr(
+            f"map_from_arrays(try_element_at({roles}, _name), "
+            f"transform(try_element_at({roles}, _name), (r, i) -> try_element_at(accounts, i + 1)))"
+        ).alias("accounts"),
+        F.expr(args).alias("args"),
     )
     rejects = df.where(F.col("_reason").isNotNull()).select(
         *pos, "program_id", F.col("_name").alias("instruction"), F.col("_reason").alias("reason")
