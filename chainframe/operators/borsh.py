@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import hexcodec as H
 from ..layouts.solana import ENUMS, STRUCTS, Field, InstructionLayout, RecordLayout
+from ..session import fixed_columns
 
 _UINT = {"u8": 1, "u16": 2, "u32": 4, "u64": 8, "u128": 16}
 _INT = {"i8": 1, "i16": 2, "i32": 4, "i64": 8, "i128": 16}
@@ -136,17 +137,6 @@ def fields_sql(fields: tuple[Field, ...], body: str, start) -> tuple[str, object
 BODY = "lower(regexp_replace(data, '^0x', ''))"
 
 
-def fixed_columns(df: DataFrame, **exprs: str) -> DataFrame:
-    """Add columns through a one-row ``inline`` so that each is computed once per row.
-
-    Filters on later columns (such as a reject reason) are pushed down through
-    projections by substituting the projected expressions; a generator is not
-    rewritten that way, so a body or name referenced many times is not
-    re-evaluated at every reference.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*[F.expr(e).alias(n) for n, e in exprs.items()]))))
-
-
 @dataclass
 class DecodedRows:
     rows: DataFrame
