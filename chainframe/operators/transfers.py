@@ -62,12 +62,16 @@ def canonical_transfers(
     from_block: int | None = None,
     to_block: int | None = None,
     tokens: list[str] | None = None,
+    carry: tuple[str, ...] = ("block_time", "transaction_hash"),
 ) -> DataFrame:
     """Transfers of the canonical chain, once per log, decoded.
 
     Row-local filters (topic, validity, range, tokens) run before the
     rollback lookup and the replay de-duplication, so only transfer rows are
-    shuffled.
+    shuffled.  ``carry`` names the log fields kept beyond those the ledgers
+    need; replays collapse on a struct of every kept field, which column
+    pruning cannot see through, so ledgers pass ``carry=()`` and the scan
+    skips the time and hash columns.
     """
     df = valid_two_party(logs)
     if from_block is not None:
@@ -77,7 +81,7 @@ def canonical_transfers(
     if tokens is not None:
         df = df.where(F.lower("address").isin([t.lower() for t in tokens]))
     cols = [
-        "stream_id", "seq", "block_number", "block_hash", "block_time", "transaction_hash",
+        "stream_id", "seq", "block_number", "block_hash", *carry,
         "transaction_index", "log_index", "address", "topics", "data",
     ]
     df = once_per_log(drop_void(df.select(*cols), rollbacks))

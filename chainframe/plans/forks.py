@@ -108,7 +108,7 @@ def rollback_balances(spark: SparkSession, root: str, safe_block: int | None = N
     t = Tables(spark, root)
     if safe_block is None:
         safe_block = default_safe_block(spark, root)
-    return undo_above(canonical_transfers(t.evm_logs, t.rollbacks), safe_block)
+    return undo_above(canonical_transfers(t.evm_logs, t.rollbacks, carry=()), safe_block)
 
 
 def balance_change_rows(transfers: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def restore_state_as_of(spark: SparkSession, root: str, cursor: int | None = Non
     t = Tables(spark, root)
     if cursor is None:
         cursor = default_safe_block(spark, root)
-    return restore_as_of(balance_change_rows(canonical_transfers(t.evm_logs, t.rollbacks)), cursor)
+    return restore_as_of(balance_change_rows(canonical_transfers(t.evm_logs, t.rollbacks, carry=())), cursor)
 
 
 def reconcile(pairs: DataFrame, strict: bool = False) -> DataFrame:

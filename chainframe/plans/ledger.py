@@ -17,14 +17,17 @@ from ..operators.transfers import TRANSFER_COLUMNS, canonical_transfers
 from ..sources.tables import Tables
 
 
-def transfers_of(spark: SparkSession, root: str, **kw) -> DataFrame:
+def transfers_of(spark: SparkSession, root: str, carry: tuple[str, ...] = (), **kw) -> DataFrame:
+    """Canonical transfers with only the fields the ledgers need, unless ``carry`` names more."""
     t = Tables(spark, root)
-    return canonical_transfers(t.evm_logs, t.rollbacks, **kw)
+    return canonical_transfers(t.evm_logs, t.rollbacks, carry=carry, **kw)
 
 
 def erc20_transfers(spark: SparkSession, root: str, from_block=None, to_block=None, tokens=None) -> DataFrame:
     """Flat table of canonical transfers: parties, exact amount, token, time, position."""
-    return transfers_of(spark, root, from_block=from_block, to_block=to_block, tokens=tokens).select(
+    return transfers_of(
+        spark, root, carry=("block_time", "transaction_hash"), from_block=from_block, to_block=to_block, tokens=tokens
+    ).select(
         *TRANSFER_COLUMNS
     )
 
@@ -121,7 +124,7 @@ def custom_transform(spark: SparkSession, root: str, fns=None) -> DataFrame:
     from ..streaming.hooks import apply_transforms
 
     fns = fns or (L.legs, lambda df: df.where(F.col("delta") != "0"))
-    return apply_transforms(transfers_of(spark, root), *fns).select(
+    return apply_transforms(transfers_of(spark, root, carry=("block_time", "transaction_hash")), *fns).select(
         "token_address", "address", "block_number", "transaction_index", "log_index", "leg", "delta"
     )
 

@@ -72,7 +72,7 @@ def warm_start_window(
         lo, med = t.evm_logs.agg(F.min("block_number"), F.percentile("block_number", 0.5)).first()
         first_block = lo if first_block is None else first_block
         cursor = int(med) if cursor is None else cursor
-    return warm_start_rows(canonical_transfers(t.evm_logs, t.rollbacks), cursor, first_block, lookback)
+    return warm_start_rows(canonical_transfers(t.evm_logs, t.rollbacks, carry=()), cursor, first_block, lookback)
 
 
 DELIVERY = ["stream_id", "seq", "block_hash"]
@@ -94,7 +94,7 @@ def signed_balance_log(logs: DataFrame, rollbacks: DataFrame) -> DataFrame:
     cols = ["token_address", "address", "block_number", "log_index", "leg", "new_balance"]
     every = _delivered_transfers(logs)
     flagged = drop_void(every, rollbacks, keep_flag=True)
-    canon = canonical_transfers(logs, rollbacks)
+    canon = canonical_transfers(logs, rollbacks, carry=())
     live = L.balance_history(L.legs(canon)).select(*cols)
     void_legs = L.legs(flagged, extra=("stream_id", "seq", "void"))
     # Balances as seen on the delivering fork: all delivered legs in chain order.
@@ -125,7 +125,7 @@ def volume_rows_per_delivery(logs: DataFrame, rollbacks: DataFrame, lookback: in
     every = _delivered_transfers(logs)
     own = every.groupBy("token_address", "block_number", "stream_id", "seq").agg(*L._limb_sums("amount_limbs", "_o"))
     prev_at = own.select("token_address", (F.col("block_number") - 1).alias("block_number")).distinct()
-    prev = L.rolling_volume(canonical_transfers(logs, rollbacks), max(lookback - 1, 1), report=prev_at) if lookback > 1 else None
+    prev = L.rolling_volume(canonical_transfers(logs, rollbacks, carry=()), max(lookback - 1, 1), report=prev_at) if lookback > 1 else None
     prev = prev.select("token_address", (F.col("block_number") + 1).alias("block_number"), F.col("rolling_volume").alias("_p"))
     j = own.join(prev, ["token_address", "block_number"], "left").withColumn("_p", F.coalesce("_p", F.lit("0")))
     total = wide.add_limbs_sql(wide.decimal_to_limbs_sql("_p"), wide.limbs_from_parts_sql("_o"))
