@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import wide
 from ..operators import forks as K
 from ..operators import ledger as L
+from ..operators.quantiles import median_value
 from ..operators.transfers import canonical_transfers
 from ..session import fresh_dir
 from ..sources.tables import Tables
@@ -68,7 +69,7 @@ def reorg_report(spark: SparkSession, root: str) -> DataFrame:
 
 def default_safe_block(spark: SparkSession, root: str) -> int:
     """The median block of the logs: a safe block with history on both sides."""
-    return int(Tables(spark, root).evm_logs.agg(F.percentile("block_number", 0.5)).first()[0])
+    return median_value(Tables(spark, root).evm_logs, "block_number")
 
 
 def undo_above(transfers: DataFrame, safe_block: int) -> DataFrame:

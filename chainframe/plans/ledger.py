@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import wide
 from ..functions.hexcodec import ZERO_ADDRESS
 from ..operators import ledger as L
+from ..operators.quantiles import median_value
 from ..operators.transfers import TRANSFER_COLUMNS, canonical_transfers
 from ..sources.tables import Tables
 
@@ -78,7 +79,7 @@ def touched_addresses(spark: SparkSession, root: str, batch_blocks: int = 100) -
 
 def split_block(transfers: DataFrame) -> int:
     """Median block number of the transfers (a single scalar reaches the driver)."""
-    return int(transfers.agg(F.percentile("block_number", 0.5)).first()[0])
+    return median_value(transfers, "block_number")
 
 
 def apply_batch_to_state(spark: SparkSession, root: str, split: int | None = None) -> DataFrame:
@@ -89,7 +90,7 @@ def apply_batch_to_state(spark: SparkSession, root: str, split: int | None = Non
     """
     tr = transfers_of(spark, root)
     if split is None:
-        split = int(Tables(spark, root).evm_logs.agg(F.percentile("block_number", 0.5)).first()[0])
+        split = median_value(Tables(spark, root).evm_logs, "block_number")
     legs = L.legs(tr)
     state = L.balances(legs.where(F.col("block_number") < split))
     return L.add_deltas_to_state(state, legs.where(F.col("block_number") >= split))

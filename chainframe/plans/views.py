@@ -12,6 +12,7 @@ from ..operators import forks as K
 from ..operators import ledger as L
 from ..operators import sinks
 from ..operators.canonical import drop_void
+from ..operators.quantiles import median_value
 from ..operators.transfers import canonical_transfers, decode_two_party, valid_two_party
 from ..sources.tables import Tables
 
@@ -69,9 +70,10 @@ def warm_start_window(
     """
     t = Tables(spark, root)
     if cursor is None or first_block is None:
-        lo, med = t.evm_logs.agg(F.min("block_number"), F.percentile("block_number", 0.5)).first()
-        first_block = lo if first_block is None else first_block
-        cursor = int(med) if cursor is None else cursor
+        if first_block is None:
+            first_block = t.evm_logs.agg(F.min("block_number")).first()[0]
+        if cursor is None:
+            cursor = median_value(t.evm_logs, "block_number")
     return warm_start_rows(canonical_transfers(t.evm_logs, t.rollbacks, carry=()), cursor, first_block, lookback)
 
 

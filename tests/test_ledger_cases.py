@@ -91,3 +91,14 @@ def test_replayed_and_mixed_case_rows_count_once(spark):
     tr = canonical_transfers(logs.unionByName(replay), _no_rollbacks(spark))
     assert tr.count() == len(LEDGER)
     assert {r.token_address for r in tr.collect()} == {TOKEN}
+
+
+def test_median_matches_spark_percentile(spark):
+    from chainframe.operators.quantiles import median_value
+
+    cases = [[5], [1, 2], [1, 2, 3, 4], [7, 7, 7, 1], [10**9, 3, 3, 10**9 + 1], [0, 2, 2, 9, 40, 41], list(range(5000))]
+    for vals in cases:
+        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "b bigint")
+        want = int(df.agg(F.percentile("b", 0.5)).first()[0])
+        assert median_value(df, "b") == want, vals
+    assert median_value(spark.createDataFrame([(None,)], "b bigint"), "b") is None
