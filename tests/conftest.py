@@ -10,9 +10,7 @@ from chainframe.session import build_session
 def spark():
     s = build_session("local[4]", shuffle_partitions=8, **{"spark.driver.memory": "4g"})
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        d = tempfile.mkdtemp(prefix="chainframe-test-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chainframe-test-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
