@@ -48,10 +48,12 @@ def _bucket_width(intervals: DataFrame) -> int:
     return max(1024, int(span // TARGET_BUCKET_ROWS) + 1)
 
 
-def drop_void(df: DataFrame, rollbacks: DataFrame, keep_flag: bool = False) -> DataFrame:
-    """Rows of ``df`` (with ``stream_id, seq, block_number``) not voided by a rollback.
+def void_lookup(rollbacks: DataFrame) -> tuple[DataFrame, int]:
+    """The rollback intervals exploded over seq buckets, and the bucket width.
 
-    With ``keep_flag`` all rows are kept and a boolean ``void`` column is added.
+    Building it runs two small jobs (the width and the broadcast size check);
+    a caller filtering several tables against the same rollbacks builds it
+    once and passes it to each ``drop_void``.
     """
     intervals = rollback_intervals(rollbacks)
     width = _bucket_width(intervals)
@@ -62,7 +64,18 @@ def drop_void(df: DataFrame, rollbacks: DataFrame, keep_flag: bool = False) -> D
         F.col("threshold").alias("_vt"),
         F.explode(F.sequence(F.expr(f"lo div {width}"), F.expr(f"(hi - 1) div {width}"))).alias("_vb"),
     )
-    lookup = broadcast_if_small(lookup)
+    return broadcast_if_small(lookup), width
+
+
+def drop_void(
+    df: DataFrame, rollbacks: DataFrame | None, keep_flag: bool = False, lookup: tuple[DataFrame, int] | None = None
+) -> DataFrame:
+    """Rows of ``df`` (with ``stream_id, seq, block_number``) not voided by a rollback.
+
+    With ``keep_flag`` all rows are kept and a boolean ``void`` column is added.
+    ``lookup`` is a prepared ``void_lookup(rollbacks)``.
+    """
+    lookup, width = lookup or void_lookup(rollbacks)
     cond = (
         (F.col("stream_id") == F.col("_vs"))
         & (F.expr(f"seq div {width}") == F.col("_vb"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import wide
 from ..operators import ledger as L
 from ..operators import sinks
-from ..operators.canonical import drop_void, once_per_log
+from ..operators.canonical import drop_void, once_per_log, void_lookup
 from ..operators.transfers import TRANSFER_COLUMNS, decode_two_party, two_party_rejects, valid_two_party
 from ..sources.tables import SCHEMAS
 from . import feed as FD
@@ -183,14 +183,15 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
             stored = FD.read_table_or_empty(spark, t.legs, LEG_SCHEMA)
             committed = (sinks.read_committed(stored, _progress(spark, t)) if batch_id > 0 else stored.limit(0)).drop("batch_id")
             # One map-side pass flags stored legs voided by known rollbacks.
-            flagged = drop_void(committed, rb, keep_flag=True)
+            voids = void_lookup(rb)
+            flagged = drop_void(committed, rb, keep_flag=True, lookup=voids)
             live_stored = flagged.where(~F.col("void")).drop("void")
             ident = ["block_number", "block_hash", "log_index", "leg"]
             tr = decode_two_party(valid_two_party(batch))
             tr = once_per_log(drop_void(tr.select(
                 "stream_id", "seq", "block_number", "block_hash", "transaction_index", "log_index",
                 "token_address", "from_address", "to_address", "amount_limbs",
-            ), rb))
+            ), rb, lookup=voids))
             legs = L.legs(tr, require_tx_index=history, extra=("stream_id", "seq", "block_hash"))
             new = legs.join(live_stored.select(*ident), ident, "left_anti")
             new = new.select(
@@ -295,10 +296,11 @@ def volume_batch(spark: SparkSession, feed: str, t: Tables, lookback: int, batch
         try:
             seen = _seen_seq(spark, batch, t)
             rb = FD.known_rollbacks(spark, feed, seen).persist()
+            voids = void_lookup(rb)
             tr = decode_two_party(valid_two_party(batch))
             tr = once_per_log(drop_void(tr.select(
                 "stream_id", "seq", "block_number", "block_hash", "log_index", "token_address", "amount_limbs"
-            ), rb))
+            ), rb, lookup=voids))
             sums = tr.groupBy("token_address", "block_number", "stream_id", "seq").agg(
                 *wide.sum_limbs_aggs("amount_limbs", "_s")
             )
@@ -307,7 +309,7 @@ def volume_batch(spark: SparkSession, feed: str, t: Tables, lookback: int, batch
                 F.max("block_number").alias("head")
             )
             FD.write_batch(heads, t.heads, batch_id)
-            stored = drop_void(spark.read.parquet(t.block_sums).where(F.col("batch_id") <= batch_id), rb)
+            stored = drop_void(spark.read.parquet(t.block_sums).where(F.col("batch_id") <= batch_id), rb, lookup=voids)
             # The head of a block batch spanning several micro-batches is the highest delivered so far.
             all_heads = spark.read.parquet(t.heads).where(F.col("batch_id") <= batch_id).groupBy("group_id").agg(
                 F.max("head").alias("head")
