@@ -53,6 +53,8 @@ def transfers(root):
             "from_address": ["0x" + t[1][-40:].lower() for t in logs.topics],
             "to_address": ["0x" + t[2][-40:].lower() for t in logs.topics],
             "amount": [int(d[2:], 16) for d in logs.data],
+            "block_time": logs.block_time,
+            "transaction_hash": logs.transaction_hash,
         }
     )
     return out.reset_index(drop=True)
