@@ -14,7 +14,7 @@ from ..operators.canonical import drop_void, once_per_log
 from ..operators.transfers import TRANSFER_COLUMNS, canonical_transfers
 from ..session import fresh_dir
 from ..sources import scan
-from ..sources.tables import SCHEMAS, Tables
+from ..sources.tables import BUCKET_BLOCKS, SCHEMAS, Tables
 
 LOG_COLUMNS = [
     "stream_id", "seq", "block_number", "block_hash", "transaction_hash", "transaction_index",
@@ -65,7 +65,12 @@ class LogRequest:
         cond = F.lower("topic0").isin([t.lower() for t in self.topic0s])
         if self.addresses is not None:
             cond = cond & F.lower("address").isin([a.lower() for a in self.addresses])
-        return cond & scan.in_range("block_number", self.from_block, self.to_block)
+        cond = cond & scan.in_range("block_number", self.from_block, self.to_block)
+        return cond & scan.in_range(
+            "block_bucket",
+            None if self.from_block is None else self.from_block // BUCKET_BLOCKS,
+            None if self.to_block is None else self.to_block // BUCKET_BLOCKS,
+        )
 
 
 def filter_logs(
@@ -138,9 +143,14 @@ def canonical_log_outputs(logs: DataFrame, rollbacks: DataFrame) -> tuple[DataFr
 
 
 def write_canonical_logs(canonical: DataFrame, path: str) -> None:
-    """Write the canonical table partitioned by ``block_bucket``, sorted by position in files."""
+    """Write the canonical table partitioned by ``block_bucket``, sorted by position in files.
+
+    A range shuffle on the chain position gives tasks of even size (a busy
+    bucket is split over several tasks and files) and each task's rows span
+    few buckets, so files stay few and ordered.
+    """
     (
-        canonical.repartition("block_bucket")
+        canonical.repartitionByRange("block_number", "log_index")
         .sortWithinPartitions("block_number", "log_index")
         .write.mode("overwrite")
         .partitionBy("block_bucket")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table
+from .tables import BUCKET_BLOCKS, read_table
 
 
 def resolve_range(from_block: int, to_block: int | str | None) -> tuple[int, int | None]:
@@ -31,10 +31,14 @@ def scan_evm_logs(
     """Logs of an inclusive block range and, as a side output, the block headers.
 
     Headers live in their own table, so blocks without logs survive a scan.
-    The range predicate is on a plain column and reaches the Parquet reader.
+    The range predicate is on a plain column and reaches the Parquet reader;
+    its image on ``block_bucket`` prunes partitions of a bucketed layout.
     """
     lo, hi = resolve_range(from_block, to_block)
     logs = read_table(spark, root, "evm_logs").where(in_range("block_number", lo, hi))
+    # The same range on block_bucket lets a bucket-partitioned table skip whole folders.
+    logs = logs.where(in_range("block_bucket", None if lo is None else lo // BUCKET_BLOCKS,
+                               None if hi is None else hi // BUCKET_BLOCKS))
     headers = read_table(spark, root, "block_headers").where(in_range("block_number", lo, hi))
     return logs, headers
 

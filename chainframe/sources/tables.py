@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 S, L, I, TS = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampType()
 
+# Landed log tables carry block_bucket = block_number div BUCKET_BLOCKS and
+# may be partitioned by it.
+BUCKET_BLOCKS = 10_000
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
