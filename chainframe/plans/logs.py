@@ -14,7 +14,7 @@ from ..operators.canonical import drop_void, once_per_log
 from ..operators.transfers import TRANSFER_COLUMNS, canonical_transfers
 from ..session import fresh_dir
 from ..sources import scan
-from ..sources.tables import BUCKET_BLOCKS, SCHEMAS, Tables
+from ..sources.tables import SCHEMAS, Tables
 
 LOG_COLUMNS = [
     "stream_id", "seq", "block_number", "block_hash", "transaction_hash", "transaction_index",
@@ -65,12 +65,7 @@ class LogRequest:
         cond = F.lower("topic0").isin([t.lower() for t in self.topic0s])
         if self.addresses is not None:
             cond = cond & F.lower("address").isin([a.lower() for a in self.addresses])
-        cond = cond & scan.in_range("block_number", self.from_block, self.to_block)
-        return cond & scan.in_range(
-            "block_bucket",
-            None if self.from_block is None else self.from_block // BUCKET_BLOCKS,
-            None if self.to_block is None else self.to_block // BUCKET_BLOCKS,
-        )
+        return cond & scan.log_range(self.from_block, self.to_block)
 
 
 def filter_logs(

@@ -25,6 +25,17 @@ def in_range(col: str, lo: int | None, hi: int | None) -> F.Column:
     return cond
 
 
+def log_range(lo: int | None, hi: int | None) -> F.Column:
+    """Inclusive block range of a log table, also stated on ``block_bucket``.
+
+    The bucket image lets a bucket-partitioned table skip whole folders; on a
+    plain file it is one more statistics filter.
+    """
+    return in_range("block_number", lo, hi) & in_range(
+        "block_bucket", None if lo is None else lo // BUCKET_BLOCKS, None if hi is None else hi // BUCKET_BLOCKS
+    )
+
+
 def scan_evm_logs(
     spark: SparkSession, root: str, from_block: int = 0, to_block: int | str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -35,10 +46,7 @@ def scan_evm_logs(
     its image on ``block_bucket`` prunes partitions of a bucketed layout.
     """
     lo, hi = resolve_range(from_block, to_block)
-    logs = read_table(spark, root, "evm_logs").where(in_range("block_number", lo, hi))
-    # The same range on block_bucket lets a bucket-partitioned table skip whole folders.
-    logs = logs.where(in_range("block_bucket", None if lo is None else lo // BUCKET_BLOCKS,
-                               None if hi is None else hi // BUCKET_BLOCKS))
+    logs = read_table(spark, root, "evm_logs").where(log_range(lo, hi))
     headers = read_table(spark, root, "block_headers").where(in_range("block_number", lo, hi))
     return logs, headers
 
@@ -56,4 +64,4 @@ def resume_from_cursor(
 ) -> DataFrame:
     """Logs of ``[from, to]`` strictly after ``cursor`` (the whole range without one)."""
     lo = from_block if cursor is None else max(from_block, cursor + 1)
-    return read_table(spark, root, "evm_logs").where(in_range("block_number", lo, to_block))
+    return read_table(spark, root, "evm_logs").where(log_range(lo, to_block))
