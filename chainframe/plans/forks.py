@@ -45,7 +45,13 @@ def canonical_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Streams with a gap in their delivery numbers (a side report of canonical_blocks)."""
+    """Streams whose delivery numbers (block versions and rollbacks together) skip a value.
+
+    Delivery numbers of a stream count 1, 2, 3, ...; a missing number means a
+    delivery never landed, so every view built from that stream may be wrong
+    from there on.  One row per such stream with how many numbers are missing
+    (``first_seq`` above 1 also counts).
+    """
     t = Tables(spark, root)
     return K.seq_gaps(t.block_headers, t.rollbacks)
 
@@ -202,6 +208,17 @@ t AS (SELECT w.stream_id, w.block_number, w.block_hash,
 SELECT stream_id, block_number, block_hash FROM t WHERE rn <= 1000
 """
 
+DELIVERY_GAPS_SQL = """
+WITH seqs AS (
+  SELECT stream_id, seq FROM block_headers UNION ALL SELECT stream_id, seq FROM rollbacks
+), per AS (
+  SELECT stream_id, min(seq) AS first_seq, max(seq) AS last_seq, count(DISTINCT seq) AS n_seq
+  FROM seqs GROUP BY stream_id
+)
+SELECT stream_id, first_seq, last_seq, n_seq, last_seq - first_seq + 1 - n_seq AS missing
+FROM per WHERE last_seq - first_seq + 1 <> n_seq OR first_seq <> 1
+"""
+
 ROLLBACK_ROWS_SQL = """
 WITH rb AS (SELECT DISTINCT stream_id, seq, safe_block FROM rollbacks)
 SELECT rb.stream_id, rb.seq, rb.safe_block,

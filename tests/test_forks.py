@@ -103,3 +103,14 @@ def test_reconcile_decisions(spark):
     }
     strict = {(r.state_block, r.sink_block): r.action for r in reconcile(pairs, strict=True).collect()}
     assert strict[(7, 5)] == "fail"
+
+
+def test_delivery_gaps_counts_missing_numbers(spark):
+    # made-up deliveries: stream s skips seq 3, stream t starts at 2, stream u is whole
+    heads = spark.createDataFrame(
+        [("s", 1, 10, "a", "z"), ("s", 2, 11, "b", "a"), ("s", 4, 12, "c", "b"),
+         ("t", 2, 10, "a", "z"), ("u", 1, 10, "a", "z"), ("u", 1, 10, "a", "z")], HEADERS
+    )
+    rbs = spark.createDataFrame([("s", 5, 10), ("u", 2, 9)], ROLLBACKS)
+    got = {r.stream_id: (r.first_seq, r.last_seq, r.n_seq, r.missing) for r in K.seq_gaps(heads, rbs).collect()}
+    assert got == {"s": (1, 5, 4, 1), "t": (2, 2, 1, 0)}

@@ -22,6 +22,7 @@ CASES = {
     "batch_event_counts": (views.batch_event_counts, views.BATCH_EVENT_COUNTS_SQL),
     "finalized_watermark": (forks.finalized_watermark, forks.FINALIZED_WATERMARK_SQL),
     "canonical_blocks": (forks.canonical_blocks, forks.CANONICAL_BLOCKS_SQL),
+    "delivery_gaps": (forks.delivery_gaps, forks.DELIVERY_GAPS_SQL),
     "unfinalized_tail": (forks.unfinalized_tail, forks.UNFINALIZED_TAIL_SQL),
     "rollback_rows": (forks.rollback_rows, forks.ROLLBACK_ROWS_SQL),
     "block_arrival_latency": (latency.block_arrival_latency, latency.BLOCK_ARRIVAL_LATENCY_SQL),
