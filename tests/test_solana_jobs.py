@@ -87,3 +87,16 @@ def test_traded_volume_matches_python(spark, root):
            for r in P.whirlpool_traded_volume(spark, root).collect()}
     assert got == dict(exp)
     assert got
+
+
+def test_latest_account_state_is_newest_slot_then_greatest_data(spark, root):
+    rows = P.decode_account_states_outputs(spark, root).rows.collect()
+    best, counts = {}, Counter()
+    for r in rows:
+        counts[r.account] += 1
+        if r.account not in best or (r.slot, r.data) > (best[r.account].slot, best[r.account].data):
+            best[r.account] = r
+    got = {r.account: (r.kind, r.slot, dict(r.fields), r.n_snapshots)
+           for r in P.latest_account_states(spark, root).collect()}
+    assert got == {a: (b.kind, b.slot, dict(b.fields), counts[a]) for a, b in best.items()}
+    assert got
