@@ -278,12 +278,12 @@ def decode_records(
     with each layout's ``header_bytes`` skipped.  A record must hold at least
     its fields' bytes (exactly, with ``exact``).
     """
-    d = df.withColumn("_body", F.expr(f"lower(regexp_replace({hex_col}, '^0x', ''))"))
+    d = fixed_columns(df, _body=f"lower(regexp_replace({hex_col}, '^0x', ''))")
     if kind_col:
         match = "CASE " + " ".join(f"WHEN {kind_col} = '{l.name}' THEN '{l.name}'" for l in layouts) + " END"
     else:
         match = "CASE " + " ".join(f"WHEN startswith(_body, '{l.prefix}') THEN '{l.name}'" for l in layouts) + " END"
-    d = d.withColumn("_name", F.expr(match))
+    d = fixed_columns(d, _name=match)
     maps, sizes, checks = [], [], []
     for l in layouts:
         start = len(l.prefix) // 2 + l.header_bytes
