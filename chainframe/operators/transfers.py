@@ -17,11 +17,14 @@ from .canonical import drop_void, once_per_log
 TRANSFER_TOPIC = ERC20_TRANSFER.topic0
 APPROVAL_TOPIC = ERC20_APPROVAL.topic0
 
-VALID_TWO_PARTY_SQL = (
-    "size(topics) = 3 AND coalesce(forall(topics, t -> t rlike '^0x[0-9a-fA-F]{64}$'), false) "
-    "AND coalesce(data rlike '^0x[0-9a-fA-F]{64}$', false)"
+# Exactly three topics, each a 64-digit hex word, tested element by element
+# (no lambda) so the check stays in generated code on the hot path.
+THREE_HEX_TOPICS_SQL = "size(topics) = 3 AND " + " AND ".join(
+    f"coalesce(try_element_at(topics, {i}) rlike '^0x[0-9a-fA-F]{{64}}$', false)" for i in (1, 2, 3)
 )
 
+VALID_TWO_PARTY_SQL = f"{THREE_HEX_TOPICS_SQL} AND coalesce(data rlike '^0x[0-9a-fA-F]{{64}}$', false)"
+
 REJECT_REASON_SQL = (
     "CASE WHEN size(topics) <> 3 THEN 'topic_count' "
     "WHEN NOT coalesce(forall(topics, t -> t rlike '^0x[0-9a-fA-F]{64}$'), false) THEN 'topic_not_hex' "
