@@ -27,7 +27,7 @@ VALID_TWO_PARTY_SQL = f"{THREE_HEX_TOPICS_SQL} AND coalesce(data rlike '^0x[0-9a
 
 REJECT_REASON_SQL = (
     "CASE WHEN size(topics) <> 3 THEN 'topic_count' "
-    "WHEN NOT coalesce(forall(topics, t -> t rlike '^0x[0-9a-fA-F]{64}$'), false) THEN 'topic_not_hex' "
+    f"WHEN NOT ({THREE_HEX_TOPICS_SQL}) THEN 'topic_not_hex' "
     "WHEN NOT coalesce(data rlike '^0x([0-9a-fA-F]{2})*$', false) THEN 'data_not_hex' "
     "WHEN length(data) <> 66 THEN 'data_length' END"
 )
