@@ -112,9 +112,18 @@ CANONICAL_COLUMNS = [
     "address", "topic0", "topics", "data", "seq",
 ]
 
+# EVM logs carry at most four topics: those are tested by position (no lambda,
+# so ingest stays in generated code); longer arrays fall back to ``forall``.
+_HEX = "'^0x[0-9a-fA-F]*$'"
+_TOPICS_HEX_SQL = (
+    "CASE WHEN size(topics) <= 4 THEN "
+    + " AND ".join(f"(size(topics) < {i} OR coalesce(try_element_at(topics, {i}) rlike {_HEX}, false))" for i in range(1, 5))
+    + f" ELSE coalesce(forall(topics, t -> t rlike {_HEX}), false) END"
+)
+
 QUARANTINE_REASON_SQL = (
     "CASE WHEN size(topics) = 0 THEN 'no_topics' "
-    "WHEN NOT coalesce(forall(topics, t -> t rlike '^0x[0-9a-fA-F]*$'), false) THEN 'topic_not_hex' "
+    f"WHEN NOT ({_TOPICS_HEX_SQL}) THEN 'topic_not_hex' "
     "WHEN NOT coalesce(data rlike '^0x[0-9a-fA-F]*$', false) THEN 'data_not_hex' END"
 )
 
