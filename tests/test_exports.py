@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from chainframe.plans import logs as P
@@ -67,3 +68,14 @@ def test_canonical_logs_match_python(spark, root):
         for r in P.canonical_logs(spark, root).collect()
     )
     assert got == exp
+
+
+def test_quarantine_reasons_for_odd_topics(spark):
+    # made-up topic arrays and data, corrupt on purpose
+    rows = [([], "0x"), (["0xab"], "0x"), (["0xab", None], "0x"), (["0xzz"], "0x"), (["0x1", "0x2", "0x3", "0x4"], "0x1"),
+            (["0x1", "0x2", "0x3", "0x4", "0xg"], "0x"), (["0x1", "0x2", "0x3", "0x4", "0x5"], "0x"), (["0x1"], "zz"),
+            (["0x1", "0x2,0x3"], "0x")]
+    df = spark.createDataFrame(rows, "topics array<string>, data string")
+    got = [r.reason for r in df.select(F.expr(P.QUARANTINE_REASON_SQL).alias("reason")).collect()]
+    assert got == ["no_topics", None, "topic_not_hex", "topic_not_hex", None, "topic_not_hex", None, "data_not_hex",
+                   "topic_not_hex"]
