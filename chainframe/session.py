@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,13 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or keep state write only below this folder, which a
-    cluster names so that every executor reaches it.
+    cluster names so that every executor reaches it.  A local session without
+    the setting gets a new temporary folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local["):
+        d = tempfile.mkdtemp(prefix="chainframe-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
     return d.rstrip("/")
