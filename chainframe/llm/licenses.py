@@ -76,7 +76,7 @@ def similar_lines(lines: DataFrame, templates: list[tuple[str, str]], share: flo
     return near.where(common >= F.col("need")).groupBy("line", "label").agg(F.max(common / wanted).alias("score"))
 
 
-def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES, share: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES, share: float = 0.9) -> DataFrame:
     """License labels of each whole text.
 
     A-Z count as a-z.  Returns ``doc_id``; ``n_words``; ``places``, the first words (from 0) of all phrases in

@@ -38,7 +38,7 @@ def terms(text: str) -> np.ndarray:
         c = _CLASS[np.frombuffer(raw[at : at + _CHUNK + 2], np.uint8)]
         counts[:-1] += np.bincount(c[:-2] * (_N * _N) + c[1:-1] * _N + c[2:], minlength=TERMS - 1) if len(c) > 2 else 0
     weights = np.log1p(1000 * counts / max(len(raw), 1))
-    weights[-1] = 20 * sum(map(eq, words, words[1:])) / max(len(words), 1)
+    weights[-1] = 20 * sum(map(eq, words, words[1:])) / (len(words) + 10)  # few words prove little
     return weights.astype(np.float32)
 
 
