@@ -11,7 +11,8 @@ from chainframe.llm.common import written
 def _star(links: DataFrame, both: bool) -> DataFrame:
     """Links each neighbour of a node to the smallest one: of larger neighbours (``both``), or smaller."""
     around = links.union(links.select("b", "a")) if both else links
-    least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    # Written first, so that the join can split a node with many links among tasks.
+    least = written(around.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least-neighbours")
     if both:  # a's larger neighbours move to the smallest node around a
         moved = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:  # a and its smaller neighbours move there

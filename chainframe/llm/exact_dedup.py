@@ -24,7 +24,8 @@ def _split(rows: DataFrame, at: int, width: int) -> DataFrame:
     """Members of groups that still have two or more rows after splitting by ``width`` bytes."""
     rows = rows.withColumn("digit", F.expr(f"substring(bytes, {at + 1}, {width})"))
     groups = rows.groupBy("part", "digit").agg(F.min("row").alias("next"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(groups, ["part", "digit"]).select("row", "bytes", F.col("next").alias("part"))
+    # Written first, so that the join deals out rows anew and a large group can go to several tasks.
+    return rows.join(written(groups, "radix-counts"), ["part", "digit"]).select("row", "bytes", F.col("next").alias("part"))
 
 
 def mark_copies(docs: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     members = reduce(DataFrame.union, ended).join(rows.select("row", "doc_id", "n_chars"), "row")
     best = F.min(F.struct((-F.col("n_chars")).alias("less"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("best")
     groups = members.groupBy("part").agg(best, F.count("*").alias("group_size"))
-    copies = members.select("row", "part").join(groups, "part").select("row", "best", "group_size")
+    copies = members.select("row", "part").join(written(groups, "copy-groups"), "part").select("row", "best", "group_size")
     return rows.select("row", "doc_id", "normal").join(copies, "row", "left").select(
         "doc_id", "normal",
         F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),

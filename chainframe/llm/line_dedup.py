@@ -40,6 +40,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.count("*").over(ahead).alias("n"), F.sum("words").over(ahead).alias("size"),
     ).where(F.col("size") >= min_words)
     firsts = windows.groupBy("fingerprint", "around").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last").drop("last")
+    firsts = written(firsts, "first-windows")  # the join can then split a common passage among tasks
     seeds = windows.join(firsts, ["fingerprint", "around"]).where(F.col("first") < here)
     # A match is a document, an earlier place and the distance of their line numbers.
     pair = [*KEY, "source", "apart"]

@@ -137,5 +137,7 @@ def near_groups(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
     prints = written(fingerprints(docs, width), "fingerprints")
     roots = components(near_links(prints, radius)).withColumnRenamed("node", "fingerprint")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(firsts.select("fingerprint", "root").join(groups, "root").drop("root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    firsts = written(firsts, "distinct-fingerprints")
+    groups = written(firsts.groupBy("root").agg(F.min("first").alias("component_id")), "near-groups")
+    ids = written(firsts.select("fingerprint", "root").join(groups, "root").drop("root"), "fingerprint-groups")
+    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
