@@ -32,12 +32,11 @@ LONG = 200
 # `best` packs a word's lowest rank, its leftmost position and the neighbour's length in one integer.
 WORDS = """
 with recursive t(word, pos, id, step, nid, rank, done) as (
-  select word, pos, id, step, nid, merged, false
-  from tokens left join merges on pair = (id::bigint << 20) | nid
+  select word, pos, id, step, nid, rank, false from tokens
   union all
-  select word, pos, id, step, nid, merged, done
+  select word, pos, id, step, nid, case when same then rank else merged end, done
   from (
-    select t.word, t.pos, best is null as done,
+    select t.word, t.pos, t.rank, best is null as done, best is null or (t.pos <> spot + width and t.pos + t.step <> spot) as same,
            case when t.pos = spot + width then made else t.id end as id,
            case when t.step > 0 and t.pos + t.step = spot then t.step + width else t.step end as step,
            case when t.step > 0 and t.pos + t.step = spot then made else t.nid end as nid
@@ -47,7 +46,7 @@ with recursive t(word, pos, id, step, nid, rank, done) as (
             from t where not done and rank is not null group by word)
     ) as b on t.word = b.word
     where not t.done and (best is null or t.pos <> spot)
-  ) left join merges on pair = (id::bigint << 20) | nid
+  ) left join merges on pair = case when not same then (id::bigint << 20) | nid end
 )
 select word, list(id order by pos) as ids from t where done group by word
 """
@@ -109,6 +108,9 @@ class WordEncoder:
         used = np.full(max(ranks.values()) + 1, 1 << 40)
         np.minimum.at(used, left, merged)
         np.minimum.at(used, right, merged)
+        of_bytes = dict(zip((left << 20 | right).tolist(), merged.tolist()))
+        #: Rank of each pair of byte tokens; -1 where there is none.
+        self.byte_pairs = np.array([[of_bytes.get(int(a) << 20 | int(b), -1) for b in self.bytes] for a in self.bytes], np.int32)
         self.db = _connect()
         table = pa.table({"pair": left << 20 | right, "merged": merged.astype(np.int32), "settled": used[merged] > merged})
         self.db.register("given", table)
@@ -131,14 +133,15 @@ class WordEncoder:
 
     def _merge(self, group: list[tuple[str, bytes]], query: str) -> Iterator[tuple[str, bytes]]:
         n = np.array([len(raw) for _, raw in group])
-        ids = self.bytes[np.frombuffer(b"".join(raw for _, raw in group), np.uint8)]
+        text = np.frombuffer(b"".join(raw for _, raw in group), np.uint8)
+        ids, rank = self.bytes[text], np.append(self.byte_pairs[text[:-1], text[1:]], -1)
         ends = np.cumsum(n)
         pos = np.arange(len(ids)) - np.repeat(ends - n, n)
         neighbour = np.append(ids[1:], -1)
-        neighbour[ends - 1] = -1
+        neighbour[ends - 1] = rank[ends - 1] = -1
         self.db.register("tokens", pa.table({
             "word": np.repeat(np.arange(len(group), dtype=np.int32), n), "pos": pos.astype(np.int32), "id": ids,
-            "step": (neighbour >= 0).astype(np.int32), "nid": neighbour.astype(np.int32),
+            "step": (neighbour >= 0).astype(np.int32), "nid": neighbour.astype(np.int32), "rank": pa.array(rank, mask=rank < 0),
         }))
         out = self.db.sql(query).to_arrow_table().combine_chunks()
         lists = out["ids"].combine_chunks()

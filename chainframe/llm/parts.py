@@ -7,7 +7,9 @@ Cutting, finding the different parts and putting the ids together run in Arrow.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,18 @@ import pyarrow.compute as pc
 _DOUBLE_SPACE = "[\\x{09}-\\x{0D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}] "
 
 
+@contextmanager
+def no_collector() -> Iterator[None]:
+    """Pauses the search for reference cycles, which would walk all remembered parts again and again."""
+    on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if on:
+            gc.enable()
+
+
 def joined(parts: pa.BinaryArray, index: np.ndarray, rows: np.ndarray) -> tuple[pa.Buffer, np.ndarray]:
     """Bytes of ``parts[index]`` end to end, and where the rows that start at ``rows`` begin."""
     taken = parts.take(pa.array(index))
@@ -44,6 +58,7 @@ class PartEncoder:
         if len(self.known) > self.most:
             self.known = {}
         if new := set(parts).difference(self.known):
-            self.learn(list(new), self.known)
+            with no_collector():
+                self.learn(list(new), self.known)
         data, offsets = joined(pa.array([self.known[p] for p in parts], pa.binary()), index, starts)
         return pa.ListArray.from_arrays(pa.array(offsets // 4), pa.Array.from_buffers(pa.int32(), int(offsets[-1]) // 4, [None, data]))
