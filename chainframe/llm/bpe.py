@@ -10,20 +10,17 @@ Decoding joins tokens with the vocabulary and aggregates their bytes in order.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from chainframe.llm.common import slices, texts
-from chainframe.llm.parts import PartEncoder, joined
-
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from chainframe.llm.parts import TextEncoder, joined
 
 #: Words of more bytes than this take LONG_WORDS, which contracts equal pairs together.
 LONG = 200
@@ -116,20 +113,18 @@ class WordEncoder:
         self.db.register("given", table)
         self.db.sql("create table merges as from given")
 
-    def learn(self, parts: list[str], known: dict[str, bytes]) -> None:
-        """Adds the ids of ``parts`` to ``known``: each is one word, or is put together from its words."""
-        several = {p: SPLIT.findall(p) for p in parts if not (p[1:].isalpha() and (p[0] == " " or p[0].isalpha()))}
+    def __call__(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its token ids, as 32-bit integers."""
         short, long = [], []
-        for w in {w for ws in several.values() for w in ws}.union(p for p in parts if p not in several).difference(known):
+        for w in words:
             raw = w.encode()
             if (rank := self.ranks.get(raw)) is not None:
-                known[w] = rank.to_bytes(4, "little")
+                yield w, rank.to_bytes(4, "little")
             else:
                 (long if len(raw) > LONG else short).append((w, raw))
         for group, query, size in ((short, WORDS, 80_000), (long, LONG_WORDS, 100)):
             for at in range(0, len(group), size):
-                known.update(self._merge(group[at : at + size], query))
-        known.update([(p, b"".join([known[w] for w in ws])) for p, ws in several.items()])
+                yield from self._merge(group[at : at + size], query)
 
     def _merge(self, group: list[tuple[str, bytes]], query: str) -> Iterator[tuple[str, bytes]]:
         n = np.array([len(raw) for _, raw in group])
@@ -159,7 +154,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def run(batches: Iterator[pa.RecordBatch], ranks: Broadcast = ranks) -> Iterator[pa.RecordBatch]:
-        encode_texts = PartEncoder(WordEncoder(ranks.value).learn)
+        encode_texts = TextEncoder(WordEncoder(ranks.value))
         for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encode_texts(batch.column("text"))], ["doc_id", "ids"])
 

@@ -8,13 +8,16 @@ Cutting, finding the different parts and putting the ids together run in Arrow.
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
+#: The words of a text; each is encoded by itself.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: White space before a space; such a text isn't cut.
 _DOUBLE_SPACE = "[\\x{09}-\\x{0D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}] "
 
@@ -37,14 +40,30 @@ def joined(parts: pa.BinaryArray, index: np.ndarray, rows: np.ndarray) -> tuple[
     return taken.buffers()[2] or pa.py_buffer(b""), np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1)[rows]
 
 
-class PartEncoder:
-    """Encodes texts with ``learn``, which adds the ids of new parts to ``known`` as 32-bit integers.
+def words_of(part: str) -> list[str]:
+    """The words of a part of a text."""
+    if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):
+        return [part]
+    if part[-1:] in {".", ","} and part[1:-1].isalpha() and (part[0] == " " or part[0].isalpha()):
+        return [part[:-1], part[-1]]
+    return SPLIT.findall(part)
 
-    At most ``most`` parts are remembered from one batch to the next.
+
+class TextEncoder:
+    """Encodes texts with ``encode``, which gives words and their ids as 32-bit integers.
+
+    At most about ``most`` parts and words are remembered from one batch to the next.
     """
 
-    def __init__(self, learn: Callable[[list[str], dict[str, bytes]], None], most: int = 400_000) -> None:
-        self.learn, self.most, self.known = learn, most, {}
+    def __init__(self, encode: Callable[[Iterable[str]], Iterable[tuple[str, bytes]]], most: int = 400_000) -> None:
+        self.encode, self.most, self.known = encode, most, {}
+
+    def _learn(self, parts: set[str]) -> None:
+        known = self.known
+        several = {p: ws for p in parts if len(ws := words_of(p)) != 1 or ws[0] != p}
+        words = {w for ws in several.values() for w in ws}.union(parts.difference(several))
+        known.update(self.encode(words.difference(known)))
+        known.update([(p, b"".join([known[w] for w in ws])) for p, ws in several.items()])
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         whole = pc.match_substring_regex(texts, _DOUBLE_SPACE)
@@ -59,6 +78,6 @@ class PartEncoder:
             self.known = {}
         if new := set(parts).difference(self.known):
             with no_collector():
-                self.learn(list(new), self.known)
+                self._learn(new)
         data, offsets = joined(pa.array([self.known[p] for p in parts], pa.binary()), index, starts)
         return pa.ListArray.from_arrays(pa.array(offsets // 4), pa.Array.from_buffers(pa.int32(), int(offsets[-1]) // 4, [None, data]))

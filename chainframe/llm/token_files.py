@@ -7,8 +7,9 @@ row groups by their statistics and Bloom filters.
 
 from __future__ import annotations
 
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +19,28 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainframe.llm.common import slices, texts
-from chainframe.llm.parts import PartEncoder
+from chainframe.llm.parts import TextEncoder
 
 
-def _learn_with(tokenizer: Tokenizer):
-    def learn(parts: list[str], known: dict[str, bytes]) -> None:
-        for at in range(0, len(parts), 50_000):
-            some = parts[at : at + 50_000]
-            coded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            raw = np.array(coded.ids, "<i4").tobytes()
-            of = np.array([w for w in coded.word_ids if w is not None], np.int64)
-            ends = np.cumsum(np.bincount(of, minlength=len(some))) * 4
-            known.update(zip(some, (raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[Iterable[str]], Iterator[tuple[str, bytes]]]:
+    """Encodes words with the tokenizer's model, which spells a byte as one visible character."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    letters = {b: b for b in plain} | {b: 256 + i for i, b in enumerate(others)}
+    model = tokenizer.model
 
-    return learn
+    def encode(words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        for w in words:
+            ids = [t.id for t in model.tokenize(w.encode().decode("latin-1").translate(letters))]
+            yield w, struct.pack(f"<{len(ids)}i", *ids)
+
+    return encode
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
     """Writes ``row``, ``doc_id``, ``n_tokens``, ``ids`` of each whole text to ORC files in ``path``.
 
-    Ids are those of the tokenizer without special tokens added, then ``end_id``.  Null and empty
+    Ids are those of a byte-level BPE tokenizer without special tokens, then ``end_id``.  Null and empty
     texts have ``end_id`` alone; repeated rows are all written; null ids of documents come first.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
@@ -45,7 +48,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch], model: Broadcast = model) -> Iterator[pa.RecordBatch]:
-        encode = PartEncoder(_learn_with(Tokenizer.from_str(model.value)))
+        encode = TextEncoder(_word_encoder(Tokenizer.from_str(model.value)))
         for batch in slices(batches, "text"):
             ids = encode(batch.column("text"))
             ends = np.asarray(ids.offsets)[1:]
