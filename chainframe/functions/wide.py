@@ -131,13 +131,11 @@ def normalize_limbs_sql(limbs_sql: str) -> str:
 
 
 def decimal_to_limbs_sql(text_sql: str) -> str:
-    """Signed limbs of exact base-10 text (optional leading '-', at most 81 digits)."""
-    mag = f"lpad(regexp_replace({text_sql}, '^-', ''), 81, '0')"
-    sign = f"if(startswith({text_sql}, '-'), -1L, 1L)"
-    return (
-        f"transform(sequence(0, {N_LIMBS - 1}), "
-        f"j -> cast(substring({mag}, {9 * N_LIMBS - 8} - 9 * j, 9) as bigint) * {sign})"
-    )
+    """Signed limbs of exact base-10 text (optional leading '-').
+
+    The top limb takes all digits above the others', so text of up to 90 digits is exact; longer text fails.
+    """
+    return "array(" + ", ".join(decimal_limb_sql(text_sql, j) for j in range(N_LIMBS)) + ")"
 
 
 def add_limbs_sql(a_sql: str, b_sql: str) -> str:
@@ -154,9 +152,10 @@ def negate_limbs_sql(a_sql: str) -> str:
 
 def decimal_limb_sql(text_sql: str, j: int) -> str:
     """Limb ``j`` (signed) of exact base-10 text, without building the whole array."""
-    mag = f"lpad(regexp_replace({text_sql}, '^-', ''), 81, '0')"
-    sign = f"if(startswith({text_sql}, '-'), -1L, 1L)"
-    return f"cast(substring({mag}, {9 * N_LIMBS - 8 - 9 * j}, 9) as bigint) * {sign}"
+    digits = f"regexp_replace({text_sql}, '^-', '')"
+    mag = f"lpad({digits}, greatest(length({digits}), {9 * N_LIMBS + 9}), '0')"
+    part = f"left({mag}, length({mag}) - {9 * N_LIMBS - 9})" if j == N_LIMBS - 1 else f"substring({mag}, {-9 * (j + 1)}, 9)"
+    return f"cast({part} as bigint) * if(startswith({text_sql}, '-'), -1L, 1L)"
 
 
 # Column helpers -------------------------------------------------------------

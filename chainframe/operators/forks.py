@@ -230,9 +230,11 @@ def rollback_rows(logs: DataFrame, rollbacks: DataFrame, width: int = SEQ_BUCKET
 
 
 def cancelling_rows(rows: DataFrame, rollbacks: DataFrame) -> DataFrame:
-    """For a signed-row sink: a ``sign = -1`` copy of every row voided by a rollback, one per voiding rollback."""
+    """For a signed-row sink: one ``sign = -1`` copy of every row voided by rollbacks, however many void it."""
     pairs = rollback_pairs(rows, rollbacks)
-    return pairs.drop("rb_seq", "safe_block").withColumn("sign", F.lit(-1))
+    first = first_void(pairs).withColumnRenamed("first_rb_seq", "rb_seq")
+    own = pairs.join(first, ["stream_id", "seq", "block_number", "rb_seq"], "left_semi")
+    return own.drop("rb_seq", "safe_block").withColumn("sign", F.lit(-1))
 
 
 def reorg_report(headers: DataFrame, logs: DataFrame, rollbacks: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
