@@ -39,10 +39,14 @@ def read_log_stream(spark: SparkSession, feed: str, max_files_per_trigger: int =
     )
 
 
-def known_rollbacks(spark: SparkSession, feed: str, up_to_seq: dict[str, int] | DataFrame) -> DataFrame:
-    """Rollbacks landed so far: per stream, those with seq at or below the stream's highest delivery seen."""
+def known_rollbacks(spark: SparkSession, feed: str, up_to_seq: DataFrame | None = None) -> DataFrame:
+    """All rollbacks landed so far, or per stream those up to ``_max_seq`` of ``up_to_seq``.
+
+    A rollback voids only deliveries numbered below it, so all landed ones can be applied at any time,
+    also those that no log follows.
+    """
     rb = spark.read.schema(SCHEMAS["rollbacks"]).parquet(rollbacks_dir(feed)).dropDuplicates(["stream_id", "seq"])
-    return rb.join(F.broadcast(up_to_seq), "stream_id").where(F.col("seq") <= F.col("_max_seq")).drop("_max_seq")
+    return rb if up_to_seq is None else rb.join(up_to_seq, "stream_id").where("seq <= _max_seq").drop("_max_seq")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

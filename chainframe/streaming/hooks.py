@@ -70,8 +70,7 @@ def run_fold(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            seen = J._seen_seq(spark, batch, t)
-            rb = FD.known_rollbacks(spark, feed, seen).persist()
+            rb = FD.known_rollbacks(spark, feed).persist()
             first = batch_id == 0
             stored = None if first else sinks.read_committed(spark.read.parquet(t.rows), J._progress(spark, t))
             new = once_per_log(drop_void(rows_of(batch), rb))

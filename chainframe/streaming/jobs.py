@@ -75,7 +75,7 @@ def transfers_batch(spark: SparkSession, t: Tables):
 def read_transfers(spark: SparkSession, feed: str, t: Tables) -> DataFrame:
     """The transfer table as readers see it: committed batches, rollbacks applied, each log once."""
     rows = sinks.read_committed(spark.read.parquet(t.transfers), _progress(spark, t))
-    rb = FD.known_rollbacks(spark, feed, _progress(spark, t).groupBy("stream_id").agg(F.max("max_seq").alias("_max_seq")))
+    rb = FD.known_rollbacks(spark, feed)
     return once_per_log(drop_void(rows, rb))
 
 
@@ -178,8 +178,7 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            seen = _seen_seq(spark, batch, t).persist()
-            rb = FD.known_rollbacks(spark, feed, seen).persist()
+            rb = FD.known_rollbacks(spark, feed).persist()
             stored = FD.read_table_or_empty(spark, t.legs, LEG_SCHEMA)
             committed = (sinks.read_committed(stored, _progress(spark, t)) if batch_id > 0 else stored.limit(0)).drop("batch_id")
             # One map-side pass flags stored legs voided by known rollbacks.
@@ -240,7 +239,6 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
             _write_progress(batch, t, batch_id)
             new.unpersist()
             rb.unpersist()
-            seen.unpersist()
         finally:
             batch.unpersist()
 
@@ -259,7 +257,7 @@ def run_ledger(
 
 
 def _all_rollbacks(spark, feed, t):
-    return FD.known_rollbacks(spark, feed, _progress(spark, t).groupBy("stream_id").agg(F.max("max_seq").alias("_max_seq")))
+    return FD.known_rollbacks(spark, feed)
 
 
 def read_history(spark: SparkSession, feed: str, t: Tables) -> DataFrame:
@@ -294,8 +292,7 @@ def volume_batch(spark: SparkSession, feed: str, t: Tables, lookback: int, batch
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            seen = _seen_seq(spark, batch, t)
-            rb = FD.known_rollbacks(spark, feed, seen).persist()
+            rb = FD.known_rollbacks(spark, feed).persist()
             voids = void_lookup(rb)
             tr = decode_two_party(valid_two_party(batch))
             tr = once_per_log(drop_void(tr.select(
@@ -360,7 +357,10 @@ def stream_rolling_volume(
 
 
 def run_sink(spark: SparkSession, feed: str, out: str, on_batch, on_fork=None, max_files_per_trigger: int = 1) -> Tables:
-    """Hand each batch to ``on_batch(df, batch_id)`` and, first, each newly known rollback to ``on_fork(rows, batch_id)``."""
+    """Hand each batch to ``on_batch(df, batch_id)`` and, first, each newly known rollback to ``on_fork(rows, batch_id)``.
+
+    Rollbacks that no log follows are handed over at the end, with batch -1, and again when logs have followed.
+    """
     t = Tables(out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -375,4 +375,7 @@ def run_sink(spark: SparkSession, feed: str, out: str, on_batch, on_fork=None, m
         _write_progress(batch, t, batch_id)
 
     FD.run_to_end(FD.read_log_stream(spark, feed, max_files_per_trigger), process, t.checkpoint)
+    if on_fork is not None:
+        done = _progress(spark, t).groupBy("stream_id").agg(F.max("max_seq").alias("_prev"))
+        on_fork(FD.known_rollbacks(spark, feed).join(done, "stream_id", "left").where("_prev is null or seq > _prev").drop("_prev"), -1)
     return t
