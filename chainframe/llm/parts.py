@@ -8,6 +8,7 @@ Cutting, finding the different parts and putting the ids together run in Arrow.
 from __future__ import annotations
 
 import gc
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ import regex
 
 #: The words of a text; each is encoded by itself.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same for ASCII texts, where it is faster.
+_SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 #: White space before a space; such a text isn't cut.
 _DOUBLE_SPACE = "[\\x{09}-\\x{0D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}] "
 
@@ -46,7 +49,7 @@ def words_of(part: str) -> list[str]:
         return [part]
     if part[-1:] in {".", ","} and part[1:-1].isalpha() and (part[0] == " " or part[0].isalpha()):
         return [part[:-1], part[-1]]
-    return SPLIT.findall(part)
+    return (_SPLIT_ASCII if part.isascii() else SPLIT).findall(part)
 
 
 class TextEncoder:
@@ -73,11 +76,11 @@ class TextEncoder:
         index = np.array(coded.indices, np.int64)
         first = pc.if_else(whole, texts, coded.take(pa.array(starts[:-1])).cast(pa.string())).to_pylist()
         index[starts[:-1]] = len(coded.dictionary) + np.arange(len(first))
-        parts = [" " + s for s in coded.dictionary.to_pylist()] + first
-        if len(self.known) > self.most:
-            self.known = {}
-        if new := set(parts).difference(self.known):
-            with no_collector():
+        with no_collector():
+            parts = [" " + s for s in coded.dictionary.to_numpy(zero_copy_only=False)] + first
+            if len(self.known) > self.most:
+                self.known = {}
+            if new := set(parts).difference(self.known):
                 self._learn(new)
-        data, offsets = joined(pa.array([self.known[p] for p in parts], pa.binary()), index, starts)
+            data, offsets = joined(pa.array([self.known[p] for p in parts], pa.binary()), index, starts)
         return pa.ListArray.from_arrays(pa.array(offsets // 4), pa.Array.from_buffers(pa.int32(), int(offsets[-1]) // 4, [None, data]))

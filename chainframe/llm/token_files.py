@@ -27,11 +27,13 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[Iterable[str]], Iterator[tu
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     letters = {b: b for b in plain} | {b: 256 + i for i, b in enumerate(others)}
-    model = tokenizer.model
+    model, space = tokenizer.model, letters[ord(" ")]
 
     def encode(words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         for w in words:
-            ids = [t.id for t in model.tokenize(w.encode().decode("latin-1").translate(letters))]
+            visible = w.isascii() and w.isprintable()
+            spelled = w.replace(" ", chr(space)) if visible else w.encode().decode("latin-1").translate(letters)
+            ids = [t.id for t in model.tokenize(spelled)]
             yield w, struct.pack(f"<{len(ids)}i", *ids)
 
     return encode
