@@ -39,14 +39,24 @@ def read_log_stream(spark: SparkSession, feed: str, max_files_per_trigger: int =
     )
 
 
-def known_rollbacks(spark: SparkSession, feed: str, up_to_seq: DataFrame | None = None) -> DataFrame:
-    """All rollbacks landed so far, or per stream those up to ``_max_seq`` of ``up_to_seq``.
+def read_deliveries(spark: SparkSession, feed: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Landed logs and rollbacks as one stream; ``is_log`` tells them apart.
 
-    A rollback voids only deliveries numbered below it, so all landed ones can be applied at any time,
-    also those that no log follows.
+    A rollback is input like a log, so it starts a batch also when no log follows it.
     """
-    rb = spark.read.schema(SCHEMAS["rollbacks"]).parquet(rollbacks_dir(feed)).dropDuplicates(["stream_id", "seq"])
-    return rb if up_to_seq is None else rb.join(up_to_seq, "stream_id").where("seq <= _max_seq").drop("_max_seq")
+    rollbacks = (
+        spark.readStream.schema(SCHEMAS["rollbacks"])
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(rollbacks_dir(feed))
+        .select("stream_id", "seq", "safe_block", F.lit(False).alias("is_log"))
+    )
+    logs = read_log_stream(spark, feed, max_files_per_trigger).withColumn("is_log", F.lit(True))
+    return logs.unionByName(rollbacks, allowMissingColumns=True)
+
+
+def known_rollbacks(spark: SparkSession, feed: str) -> DataFrame:
+    """All rollbacks landed so far; one voids only deliveries numbered below it, so it can be applied at any time."""
+    return spark.read.schema(SCHEMAS["rollbacks"]).parquet(rollbacks_dir(feed)).dropDuplicates(["stream_id", "seq"])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

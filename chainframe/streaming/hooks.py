@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sinks
-from ..operators.canonical import drop_void, once_per_log
+from ..operators.canonical import LOG_IDENTITY, drop_void, once_per_log
 from ..operators.transfers import decode_two_party, valid_two_party
 from . import feed as FD
 from . import jobs as J
@@ -40,78 +40,50 @@ def run_fold(
 ) -> J.Tables:
     """Fold each key's rows in chain order, keeping a state snapshot per key and block.
 
-    ``rows_of(batch)`` selects the rows to fold (with stream_id, seq,
+    ``rows_of(logs)`` selects the rows to fold (with stream_id, seq,
     block_number, block_hash, log_index and ``keys``).  ``fold(state, rows)``
     gets the key's last state (None at first) and its new rows in chain order,
-    and returns ``(block_number, state)`` snapshots.  When a rollback voids a
-    key's stored rows, the key's state is restored from its last snapshot
-    below the first voided block and only the surviving rows above it are
-    folded again, so a fork costs its depth, not the key's history.  Groups are
-    one key's rows of one batch (plus a reorganised span), never its history.
+    and returns ``(block_number, state)`` snapshots.  A key changes from the first block on where a batch adds
+    a row or voids one: its state is restored from the last snapshot before that block, and its surviving
+    rows from there on are folded again, in whatever order they arrived.  So a fork costs its depth, not the
+    key's history.
     """
     t = J.Tables(out)
-    ident = ["block_number", "block_hash", "log_index"]
-    snap_schema = ", ".join([f"{k} string" for k in keys]) + f", block_number bigint, deleted boolean, {state_ddl}"
     state_cols = [c.strip().split(" ")[0] for c in state_ddl.split(",")]
+    snap_cols = [*keys, "block_number", "deleted", *state_cols]
+    snap_schema = ", ".join([f"{k} string" for k in keys]) + f", block_number bigint, deleted boolean, {state_ddl}"
 
     def apply(key, rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        known = not start.empty and pd.notna(start.iloc[0]["block_number"])
-        state = None if not known or bool(start.iloc[0]["deleted"]) else {c: start.iloc[0][c] for c in state_cols}
-        out_rows = []
-        if rows.empty:
-            out_rows.append({**dict(zip(keys, key)), "block_number": int(start.iloc[0]["block_number"]) if known else 0,
-                             "deleted": True, **{c: None for c in state_cols}})
-        else:
-            rows = rows.sort_values(POSITION)
-            for block, st in fold(state, rows):
-                out_rows.append({**dict(zip(keys, key)), "block_number": int(block), "deleted": False, **st})
-        return pd.DataFrame(out_rows, columns=keys + ["block_number", "deleted"] + state_cols)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rb = FD.known_rollbacks(spark, feed).persist()
-            first = batch_id == 0
-            stored = None if first else sinks.read_committed(spark.read.parquet(t.rows), J._progress(spark, t))
-            new = once_per_log(drop_void(rows_of(batch), rb))
-            if stored is not None:
-                live = drop_void(stored.drop("batch_id"), rb)
-                new = new.join(live.select(*ident), ident, "left_anti")
-                voided = stored.drop("batch_id").join(live.select(*ident), ident, "left_anti")
-                redo_from = voided.groupBy(*keys).agg(F.min("block_number").alias("_from"))
-                redo = live.join(redo_from, keys).where(F.col("block_number") >= F.col("_from")).drop("_from")
-                fold_rows = new.unionByName(redo.select(*new.columns))
-            else:
-                redo_from = None
-                fold_rows = new
-            fold_rows = fold_rows.persist()
-            FD.write_batch(new, t.rows, batch_id)
-            lo = fold_rows.groupBy(*keys).agg(F.min("block_number").alias("_lo"))
-            if redo_from is not None:
-                lo = lo.unionByName(redo_from.withColumnRenamed("_from", "_lo")).groupBy(*keys).agg(F.min("_lo").alias("_lo"))
-            if first:
-                start = spark.createDataFrame([], snap_schema)
-            else:
-                snaps = sinks.read_committed(spark.read.parquet(t.snapshots), J._progress(spark, t)).drop("batch_id")
-                cand = snaps.join(lo, keys).where(F.col("block_number") < F.col("_lo")).drop("_lo")
-                start = sinks.latest_by_key(cand, keys, ["block_number"]).select(*[c.split(" ")[0] for c in snap_schema.split(", ")])
-            # Keys whose rows all vanished still get a (tombstone) snapshot: group them with no rows.
-            lo_keys = lo.select(*[F.col(k).alias(f"_lk_{k}") for k in keys])
-            cond = reduce(lambda a, b: a & b, [start[k] == lo_keys[f"_lk_{k}"] for k in keys])
-            start_all = start.join(lo_keys, cond, "right").select(
-                *[F.col(f"_lk_{k}").alias(k) for k in keys], *[c for c in start.columns if c not in keys]
-            )
-            result = fold_rows.groupBy(*keys).cogroup(start_all.groupBy(*keys)).applyInPandas(
-                apply, snap_schema
-            )
-            FD.write_batch(result, t.snapshots, batch_id)
-            J._write_progress(batch, t, batch_id)
-            fold_rows.unpersist()
-            rb.unpersist()
-        finally:
-            batch.unpersist()
-
-    FD.run_to_end(FD.read_log_stream(spark, feed, max_files_per_trigger), process, t.checkpoint)
+        opening = start.iloc[0]
+        state = None if opening["deleted"] else {c: opening[c] for c in state_cols}
+        found = dict(fold(state, rows.sort_values(POSITION))) if len(rows) else {}
+        # The state at the first changed block replaces older snapshots, also when that block has no row left.
+        found = {int(opening["from_block"]): state} | found
+        named = dict(zip(keys, key))
+        rows = [{**named, "block_number": int(b), "deleted": st is None, **(st or {})} for b, st in found.items()]
+        return pd.DataFrame(rows, columns=snap_cols, dtype=object)  # keeps whole numbers beside missing ones
+
+    def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
+        rb = FD.known_rollbacks(spark, feed).persist()
+        new = once_per_log(drop_void(rows_of(logs), rb), [*LOG_IDENTITY, "stream_id"]).persist()
+        FD.write_batch(new, t.rows, batch_id)
+        progress = J._progress(spark, t)
+        stored = FD.read_table_or_empty(spark, t.rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.schema))
+        stored = sinks.read_committed(stored.where(F.col("batch_id") < batch_id), progress).select(*new.columns)
+        lost = drop_void(stored, rollbacks, keep_flag=True).where("void")
+        changed = new.select(*keys, "block_number").unionByName(lost.select(*keys, "block_number"))
+        changed = changed.groupBy(*keys).agg(F.min("block_number").alias("from_block")).persist()
+        rows = drop_void(stored, rb).unionByName(new).join(changed, keys).where("block_number >= from_block").drop("from_block")
+        snaps = FD.read_table_or_empty(spark, t.snapshots, snap_schema).where(F.col("batch_id") < batch_id)
+        before = sinks.read_committed(snaps, progress).join(changed, keys).where("block_number < from_block").drop("from_block")
+        start = changed.join(sinks.latest_by_key(before, keys, ["batch_id", "block_number"]), keys, "left")
+        start = start.withColumn("deleted", F.coalesce("deleted", F.lit(True)))
+        result = once_per_log(rows).groupBy(*keys).cogroup(start.groupBy(*keys)).applyInPandas(apply, snap_schema)
+        FD.write_batch(result, t.snapshots, batch_id)
+        for held in (changed, new, rb):
+            held.unpersist()
+
+    J.follow(spark, feed, t, process, max_files_per_trigger)
     return t
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import wide
 from ..operators import ledger as L
 from ..operators import sinks
-from ..operators.canonical import drop_void, once_per_log, void_lookup
+from ..operators.canonical import LOG_IDENTITY, drop_void, once_per_log, void_lookup
 from ..operators.transfers import TRANSFER_COLUMNS, decode_two_party, two_party_rejects, valid_two_party
 from ..sources.tables import SCHEMAS
 from . import feed as FD
@@ -49,26 +49,34 @@ def _seen_seq(spark, batch: DataFrame, t: Tables) -> DataFrame:
     return FD.max_seq_per_stream(batch, prev)
 
 
-# ---------------------------------------------------------------------------
-# Transfers to a table (append per batch, quarantine, progress)
-
+def follow(spark: SparkSession, feed: str, t: Tables, process, max_files_per_trigger: int = 1) -> None:
+    """Hand everything landed to ``process(logs, rollbacks, batch_id)``, and record each batch's progress last."""
 
-def transfers_batch(spark: SparkSession, t: Tables):
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            rejects = two_party_rejects(batch).select(
-                "stream_id", "seq", "block_number", "block_hash", "log_index", "address", "topics", "data", "reason"
-            )
-            FD.write_batch(rejects, t.quarantine, batch_id)
-            rows = decode_two_party(valid_two_party(batch)).select(
-                "stream_id", "seq", "block_hash", *TRANSFER_COLUMNS
-            )
-            FD.write_batch(rows, t.transfers, batch_id)
+            logs = batch.where("is_log").drop("is_log", "safe_block")
+            process(logs, batch.where("not is_log").select("stream_id", "seq", "safe_block"), batch_id)
             _write_progress(batch, t, batch_id)
         finally:
             batch.unpersist()
 
+    FD.run_to_end(FD.read_deliveries(spark, feed, max_files_per_trigger), each, t.checkpoint)
+
+
+# ---------------------------------------------------------------------------
+# Transfers to a table (append per batch, quarantine, progress)
+
+
+def transfers_batch(t: Tables):
+    def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
+        rejects = two_party_rejects(logs).select(
+            "stream_id", "seq", "block_number", "block_hash", "log_index", "address", "topics", "data", "reason"
+        )
+        FD.write_batch(rejects, t.quarantine, batch_id)
+        rows = decode_two_party(valid_two_party(logs)).select("stream_id", "seq", "block_hash", *TRANSFER_COLUMNS)
+        FD.write_batch(rows, t.transfers, batch_id)
+
     return process
 
 
@@ -82,7 +90,7 @@ def read_transfers(spark: SparkSession, feed: str, t: Tables) -> DataFrame:
 def stream_transfers(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Follow the feed, decode ERC-20 transfers, quarantine misfits, append per batch; return the read view."""
     t = Tables(out)
-    FD.run_to_end(FD.read_log_stream(spark, feed, max_files_per_trigger), transfers_batch(spark, t), t.checkpoint)
+    follow(spark, feed, t, transfers_batch(t), max_files_per_trigger)
     return read_transfers(spark, feed, t)
 
 
@@ -120,13 +128,12 @@ def _check_no_gap(spark, feed_headers: DataFrame | None, batch: DataFrame, t: Ta
         raise RuntimeError("gap in delivery numbers: " + str(gaps.limit(5).collect()))
 
 
-def blocks_batch(spark: SparkSession, feed: str, t: Tables, start: int, deliveries: DataFrame | None):
+def blocks_batch(spark: SparkSession, t: Tables, start: int, deliveries: DataFrame | None):
     cols = ["stream_id", "seq", "block_number", "block_hash", "transaction_index", "log_index", "address", "topics", "data"]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _check_no_gap(spark, deliveries, batch, t)
-        FD.write_batch(batch.where(F.col("block_number") >= start).select(*cols), t.blocks, batch_id)
-        _write_progress(batch, t, batch_id)
+    def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
+        _check_no_gap(spark, deliveries, logs, t)
+        FD.write_batch(logs.where(F.col("block_number") >= start).select(*cols), t.blocks, batch_id)
 
     return process
 
@@ -149,7 +156,7 @@ def stream_blocks(spark: SparkSession, feed: str, out: str, start="latest", max_
     except Exception as e:  # a feed without headers: no gap check
         if "PATH_NOT_FOUND" not in str(e):
             raise
-    FD.run_to_end(FD.read_log_stream(spark, feed, max_files_per_trigger), blocks_batch(spark, feed, t, first, deliveries), t.checkpoint)
+    follow(spark, feed, t, blocks_batch(spark, t, first, deliveries), max_files_per_trigger)
     return sinks.read_committed(spark.read.parquet(t.blocks), _progress(spark, t))
 
 
@@ -168,79 +175,64 @@ def _limbs(prefix: str) -> str:
 
 
 def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int = 1000, history: bool = True):
-    """Per batch: apply known rollbacks, keep new surviving legs, store them per block,
-    write their balance history, and re-emit totals of every key whose legs changed.
+    """Per batch: store its surviving legs, and rewrite what they and the batch's rollbacks change.
+
+    A key changes from the first block on where it gains or loses a leg.  Its balance opens with the stored
+    legs before that block, and its later history is written again, so neither the order in which streams
+    deliver nor the size of batches matters.  Every delivery of a leg is stored: when a
+    rollback voids one stream's copy, another's still counts.
 
     With ``history`` off only totals are kept; then chain order within a block
     is not needed and a transfer without transaction_index does not fail.
     """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rb = FD.known_rollbacks(spark, feed).persist()
-            stored = FD.read_table_or_empty(spark, t.legs, LEG_SCHEMA)
-            committed = (sinks.read_committed(stored, _progress(spark, t)) if batch_id > 0 else stored.limit(0)).drop("batch_id")
-            # One map-side pass flags stored legs voided by known rollbacks.
-            voids = void_lookup(rb)
-            flagged = drop_void(committed, rb, keep_flag=True, lookup=voids)
-            live_stored = flagged.where(~F.col("void")).drop("void")
-            ident = ["block_number", "block_hash", "log_index", "leg"]
-            tr = decode_two_party(valid_two_party(batch))
-            tr = once_per_log(drop_void(tr.select(
-                "stream_id", "seq", "block_number", "block_hash", "transaction_index", "log_index",
-                "token_address", "from_address", "to_address", "amount_limbs",
-            ), rb, lookup=voids))
-            legs = L.legs(tr, require_tx_index=history, extra=("stream_id", "seq", "block_hash"))
-            new = legs.join(live_stored.select(*ident), ident, "left_anti")
-            new = new.select(
-                "token_address", "address", "block_number", "transaction_index", "log_index", "leg",
-                "stream_id", "seq", "block_hash", *[F.col("delta_limbs")[j].alias(f"d{j}") for j in range(N)],
-            ).persist()
-            FD.write_batch(new, t.legs, batch_id)
-
-            touched = new.select(*L.KEY).distinct()
-            if history:
-                # Balance history: opening balance from surviving stored legs, running sum within the batch.
-                opening = live_stored.join(touched, L.KEY, "left_semi").groupBy(*L.KEY).agg(
-                    *[F.sum(f"d{j}").alias(f"o{j}") for j in range(N)]
-                )
-                hist_in = new.withColumn("delta_limbs", F.expr(_limbs("d")))
-                hist = L.balance_history(hist_in, bucket_blocks).withColumn("_nb", F.expr(wide.decimal_to_limbs_sql("new_balance")))
-                keyed = hist.join(opening, L.KEY, "left").join(
-                    new.select(*L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash"),
-                    [*L.KEY, *L.POSITION, "leg"],
-                )
-                total = "array(" + ", ".join(f"_nb[{j}] + coalesce(o{j}, 0L)" for j in range(N)) + ")"
-                FD.write_batch(
-                    keyed.select(*L.KEY, *L.POSITION, "leg", "stream_id", "seq",
-                                 F.expr(wide.limbs_to_decimal_sql(total)).alias("new_balance")),
-                    t.history, batch_id,
-                )
-
-            # Totals of keys changed by new legs or by rollbacks that voided stored legs.
-            # Keys that lost a leg; a re-delivered identical leg only makes its key recomputed.
-            voided = flagged.where(F.col("void")).select(*L.KEY)
-            changed = touched.unionByName(voided).distinct()
-            now = live_stored.unionByName(new).join(changed, L.KEY, "left_semi")
-            agg = now.groupBy(*L.KEY).agg(
-                *[F.sum(f"d{j}").alias(f"s{j}") for j in range(N)],
-                F.count(F.when(F.col("leg") == 0, 1)).alias("send_count"),
-                F.max(F.when(F.col("leg") == 0, F.col("block_number"))).alias("last_block"),
-            )
-            totals = changed.join(agg, L.KEY, "left").select(
-                *L.KEY,
-                F.when(F.col("s0").isNull(), F.lit(None)).otherwise(F.expr(wide.limbs_to_decimal_sql(_limbs("s")))).alias("balance"),
-                F.coalesce("send_count", F.lit(0).cast("bigint")).alias("send_count"),
-                "last_block",
-                F.col("s0").isNull().alias("deleted"),
-            )
-            FD.write_batch(totals, t.totals, batch_id)
-            _write_progress(batch, t, batch_id)
-            new.unpersist()
-            rb.unpersist()
-        finally:
-            batch.unpersist()
+    spot = [*L.KEY, *L.POSITION, "leg"]
+
+    def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
+        rb = FD.known_rollbacks(spark, feed).persist()
+        voids = void_lookup(rb)
+        stored = FD.read_table_or_empty(spark, t.legs, LEG_SCHEMA)
+        stored = (sinks.read_committed(stored, _progress(spark, t)) if batch_id > 0 else stored.limit(0)).drop("batch_id")
+        transfers = decode_two_party(valid_two_party(logs)).select(
+            "stream_id", "seq", "block_number", "block_hash", "transaction_index", "log_index",
+            "token_address", "from_address", "to_address", "amount_limbs",
+        )
+        transfers = once_per_log(drop_void(transfers, rb, lookup=voids), [*LOG_IDENTITY, "stream_id"])
+        new = L.legs(transfers, require_tx_index=history, extra=("stream_id", "seq", "block_hash")).select(
+            *spot, "stream_id", "seq", "block_hash", *[F.col("delta_limbs")[j].alias(f"d{j}") for j in range(N)]
+        ).persist()
+        FD.write_batch(new, t.legs, batch_id)
+
+        flagged = stored.withColumn("void", F.lit(False)) if rollbacks.isEmpty() else drop_void(stored, rollbacks, keep_flag=True)
+        lost = flagged.where("void").drop("void")
+        changed = new.select(*L.KEY, "block_number").unionByName(lost.select(*L.KEY, "block_number"))
+        changed = changed.groupBy(*L.KEY).agg(F.min("block_number").alias("from_block")).persist()
+        live = drop_void(stored, rb, lookup=voids).unionByName(new).join(changed, L.KEY)
+        live = once_per_log(live, [*LOG_IDENTITY, "leg"]).persist()
+        if history:
+            opening = live.where("block_number < from_block").groupBy(*L.KEY).agg(*[F.sum(f"d{j}").alias(f"o{j}") for j in range(N)])
+            later = live.where("block_number >= from_block").withColumn("delta_limbs", F.expr(_limbs("d")))
+            rows = L.balance_history(later, bucket_blocks).withColumn("_nb", F.expr(wide.decimal_to_limbs_sql("new_balance")))
+            total = "array(" + ", ".join(f"_nb[{j}] + coalesce(o{j}, 0L)" for j in range(N)) + ")"
+            rows = rows.join(opening, L.KEY, "left").select(*spot, F.expr(wide.limbs_to_decimal_sql(total)).alias("new_balance"))
+            # A leg that is gone gets a row without a balance.
+            gone = lost.select(*spot).distinct().join(later, spot, "left_anti").withColumn("new_balance", F.lit(None).cast("string"))
+            FD.write_batch(rows.unionByName(gone), t.history, batch_id)
+
+        sums = live.groupBy(*L.KEY).agg(
+            *[F.sum(f"d{j}").alias(f"s{j}") for j in range(N)],
+            F.count(F.when(F.col("leg") == 0, 1)).alias("send_count"),
+            F.max(F.when(F.col("leg") == 0, F.col("block_number"))).alias("last_block"),
+        )
+        totals = changed.join(sums, L.KEY, "left").select(
+            *L.KEY,
+            F.when(F.col("s0").isNotNull(), F.expr(wide.limbs_to_decimal_sql(_limbs("s")))).alias("balance"),
+            F.coalesce("send_count", F.lit(0).cast("bigint")).alias("send_count"),
+            "last_block",
+            F.col("s0").isNull().alias("deleted"),
+        )
+        FD.write_batch(totals, t.totals, batch_id)
+        for held in (live, changed, new, rb):
+            held.unpersist()
 
     return process
 
@@ -250,22 +242,15 @@ def run_ledger(
 ) -> Tables:
     """Run the ledger stream over everything landed; ``history`` off keeps totals only."""
     t = Tables(out)
-    FD.run_to_end(
-        FD.read_log_stream(spark, feed, max_files_per_trigger), ledger_batch(spark, feed, t, history=history), t.checkpoint
-    )
+    follow(spark, feed, t, ledger_batch(spark, feed, t, history=history), max_files_per_trigger)
     return t
 
 
-def _all_rollbacks(spark, feed, t):
-    return FD.known_rollbacks(spark, feed)
-
-
-def read_history(spark: SparkSession, feed: str, t: Tables) -> DataFrame:
-    """Balance history as of the last batch, rows voided by rollbacks excluded."""
-    h = sinks.read_committed(spark.read.parquet(t.history), _progress(spark, t))
-    return drop_void(h, _all_rollbacks(spark, feed, t)).select(
-        "token_address", "address", "block_number", "transaction_index", "log_index", "leg", "new_balance"
-    )
+def read_history(spark: SparkSession, t: Tables) -> DataFrame:
+    """Balance history as of the last batch: the row written last for each leg that still counts."""
+    rows = sinks.read_committed(spark.read.parquet(t.history), _progress(spark, t))
+    latest = sinks.latest_by_key(rows, [*L.KEY, *L.POSITION, "leg"], ["batch_id"])
+    return latest.where("new_balance is not null").drop("batch_id")
 
 
 def read_totals(spark: SparkSession, t: Tables) -> DataFrame:
@@ -279,64 +264,53 @@ def read_totals(spark: SparkSession, t: Tables) -> DataFrame:
 # Rolling volume per block batch
 
 
-SUM_SCHEMA = "token_address string, block_number bigint, stream_id string, seq bigint, " + ", ".join(
+SUM_SCHEMA = "token_address string, block_number bigint, block_hash string, stream_id string, seq bigint, " + ", ".join(
     f"_s{j} bigint" for j in range(N)
 )
+LOG_SCHEMA = "stream_id string, seq bigint, block_hash string, log_index int"
 
 
 def volume_batch(spark: SparkSession, feed: str, t: Tables, lookback: int, batch_blocks: int):
-    """Per batch: store per-block sums of new surviving transfers, then emit, for each
-    block batch the micro-batch touched, the volume at that batch's highest block for
-    every token seen so far.  Sums older than the window are not read (evicted)."""
+    """Per batch: store sums per block and delivery, then write the volumes of every block batch they can change.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rb = FD.known_rollbacks(spark, feed).persist()
-            voids = void_lookup(rb)
-            tr = decode_two_party(valid_two_party(batch))
-            tr = once_per_log(drop_void(tr.select(
-                "stream_id", "seq", "block_number", "block_hash", "log_index", "token_address", "amount_limbs"
-            ), rb, lookup=voids))
-            sums = tr.groupBy("token_address", "block_number", "stream_id", "seq").agg(
-                *wide.sum_limbs_aggs("amount_limbs", "_s")
-            )
-            FD.write_batch(sums, t.block_sums, batch_id)
-            heads = batch.groupBy(F.expr(f"block_number div {batch_blocks}").alias("group_id")).agg(
-                F.max("block_number").alias("head")
-            )
-            FD.write_batch(heads, t.heads, batch_id)
-            stored = drop_void(spark.read.parquet(t.block_sums).where(F.col("batch_id") <= batch_id), rb, lookup=voids)
-            # The head of a block batch spanning several micro-batches is the highest delivered so far.
-            all_heads = spark.read.parquet(t.heads).where(F.col("batch_id") <= batch_id).groupBy("group_id").agg(
-                F.max("head").alias("head")
-            ).join(heads.select("group_id"), "group_id", "left_semi")
-            tokens = stored.groupBy("token_address").agg(F.min("block_number").alias("first"))
-            # The block batches one micro-batch touches are few; they reach the driver as a literal.
-            touched = [(r["group_id"], r["head"]) for r in all_heads.collect()]
-            if not touched:
-                _write_progress(batch, t, batch_id)
-                return
-            groups = F.array(*[F.struct(F.lit(g).cast("bigint").alias("group_id"), F.lit(h).cast("bigint").alias("head"))
-                               for g, h in touched])
-            report = tokens.select("token_address", "first", F.inline(groups)).where(
-                F.col("first") <= F.col("head")
-            ).select("token_address", F.col("head").alias("block_number"), "group_id")
-            lo = min(h for _, h in touched)
-            window_sums = stored.where(F.col("block_number") > lo - lookback)
-            per_block = window_sums.groupBy("token_address", "block_number").agg(
-                *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(N)]
-            ).withColumn("amount_limbs", F.expr(_limbs("_s")))
-            vol = L.rolling_volume(per_block.select("token_address", "block_number", "amount_limbs"),
-                                   lookback, report=report.select("token_address", "block_number"))
-            out = report.join(vol, ["token_address", "block_number"]).select(
-                "token_address", F.col("group_id").alias("group_id"), "block_number", "rolling_volume"
-            )
-            FD.write_batch(out, t.volume, batch_id)
-            _write_progress(batch, t, batch_id)
-            rb.unpersist()
-        finally:
-            batch.unpersist()
+    Those are the block batches that end at or after the first new or voided block.  Each is written whole,
+    for every token with a surviving transfer up to its end, and replaces what was written for it before.
+    Sums older than the windows are not read.
+    """
+
+    def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
+        rb = FD.known_rollbacks(spark, feed).persist()
+        voids = void_lookup(rb)
+        delivery = ["stream_id", "seq", "block_hash", "log_index"]
+        transfers = decode_two_party(valid_two_party(logs)).select(*delivery, "block_number", "token_address", "amount_limbs").dropDuplicates(delivery)
+        if batch_id > 0:  # rows of a delivery that comes again in a later file
+            seen = FD.read_table_or_empty(spark, t.seen, LOG_SCHEMA).where(F.col("batch_id") < batch_id)
+            transfers = transfers.join(seen.select(*delivery), delivery, "left_anti")
+        transfers = transfers.persist()
+        FD.write_batch(transfers.select(*delivery), t.seen, batch_id)
+        block = ["token_address", "block_number", "block_hash"]
+        sums = transfers.groupBy(*block, "stream_id", "seq").agg(*wide.sum_limbs_aggs("amount_limbs", "_s"))
+        FD.write_batch(sums, t.block_sums, batch_id)
+
+        ends = logs.groupBy(F.expr(f"block_number div {batch_blocks}").alias("group_id")).agg(F.max("block_number").alias("head"))
+        if batch_id > 0:
+            ends = ends.unionByName(FD.read_table_or_empty(spark, t.heads, "group_id bigint, head bigint").where(F.col("batch_id") < batch_id).drop("batch_id"))
+        first = logs.select("block_number").union(rollbacks.select(F.col("safe_block") + 1)).agg(F.min("block_number")).first()[0]
+        heads = ends.groupBy("group_id").agg(F.max("head").alias("head")).where(F.col("head") >= F.lit(first)).persist()
+        FD.write_batch(heads, t.heads, batch_id)
+
+        stored = FD.read_table_or_empty(spark, t.block_sums, SUM_SCHEMA).where(F.col("batch_id") <= batch_id)
+        live = drop_void(stored, rb, lookup=voids)
+        tokens = live.groupBy("token_address").agg(F.min("block_number").alias("first"))
+        report = tokens.join(heads, F.col("first") <= F.col("head")).select("token_address", F.col("head").alias("block_number"), "group_id").persist()
+        # A delivery's sum may lie in several batches; of several deliveries of one block, the first counts.
+        parts = [F.sum(f"_s{j}").alias(f"_s{j}") for j in range(N)]
+        once = live.where(F.col("block_number") > F.lit(first) - lookback).groupBy(*block, "stream_id", "seq").agg(*parts)
+        once = once_per_log(once, block).withColumn("amount_limbs", F.expr(_limbs("_s")))
+        volumes = L.rolling_volume(once.select("token_address", "block_number", "amount_limbs"), lookback, report=report.select("token_address", "block_number"))
+        FD.write_batch(report.join(volumes, ["token_address", "block_number"]), t.volume, batch_id)
+        for held in (report, heads, transfers, rb):
+            held.unpersist()
 
     return process
 
@@ -344,12 +318,13 @@ def volume_batch(spark: SparkSession, feed: str, t: Tables, lookback: int, batch
 def stream_rolling_volume(
     spark: SparkSession, feed: str, out: str, lookback: int = 14400, batch_blocks: int = 100, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Rolling volume per token emitted at each block batch's last block; latest emission wins."""
+    """Rolling volume per token emitted at each block batch's last block; a block batch's latest emission counts."""
     t = Tables(out)
-    FD.run_to_end(FD.read_log_stream(spark, feed, max_files_per_trigger), volume_batch(spark, feed, t, lookback, batch_blocks), t.checkpoint)
-    rows = sinks.read_committed(spark.read.parquet(t.volume), _progress(spark, t))
-    latest = sinks.latest_by_key(rows, ["token_address", "group_id"], ["batch_id"])
-    return latest.select("token_address", F.col("group_id").alias("batch_id"), "block_number", "rolling_volume")
+    follow(spark, feed, t, volume_batch(spark, feed, t, lookback, batch_blocks), max_files_per_trigger)
+    progress = _progress(spark, t)
+    latest = sinks.read_committed(spark.read.parquet(t.heads), progress).groupBy("group_id").agg(F.max("batch_id").alias("batch_id"))
+    rows = sinks.read_committed(spark.read.parquet(t.volume), progress).join(latest, ["group_id", "batch_id"])
+    return rows.select("token_address", F.col("group_id").alias("batch_id"), "block_number", "rolling_volume")
 
 
 # ---------------------------------------------------------------------------
@@ -357,25 +332,13 @@ def stream_rolling_volume(
 
 
 def run_sink(spark: SparkSession, feed: str, out: str, on_batch, on_fork=None, max_files_per_trigger: int = 1) -> Tables:
-    """Hand each batch to ``on_batch(df, batch_id)`` and, first, each newly known rollback to ``on_fork(rows, batch_id)``.
-
-    Rollbacks that no log follows are handed over at the end, with batch -1, and again when logs have followed.
-    """
+    """Hand each batch's rollbacks to ``on_fork(rows, batch_id)``, then its logs to ``on_batch(rows, batch_id)``."""
     t = Tables(out)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
         if on_fork is not None:
-            prev = _progress(spark, t).groupBy("stream_id").agg(F.max("max_seq").alias("_prev"))
-            seen = _seen_seq(spark, batch, t)
-            rb = FD.known_rollbacks(spark, feed, seen).join(F.broadcast(prev), "stream_id", "left").where(
-                F.col("_prev").isNull() | (F.col("seq") > F.col("_prev"))
-            ).drop("_prev")
-            on_fork(rb, batch_id)
-        on_batch(batch, batch_id)
-        _write_progress(batch, t, batch_id)
-
-    FD.run_to_end(FD.read_log_stream(spark, feed, max_files_per_trigger), process, t.checkpoint)
-    if on_fork is not None:
-        done = _progress(spark, t).groupBy("stream_id").agg(F.max("max_seq").alias("_prev"))
-        on_fork(FD.known_rollbacks(spark, feed).join(done, "stream_id", "left").where("_prev is null or seq > _prev").drop("_prev"), -1)
+            on_fork(rollbacks, batch_id)
+        on_batch(logs, batch_id)
+
+    follow(spark, feed, t, process, max_files_per_trigger)
     return t
