@@ -5,10 +5,15 @@ are ordered by how many lines they occur in, rarest first.  A line and a templat
 common share one among their first, rarest words (prefix filter); the line has enough words
 (length filter); and the places of the shared word leave room for the rest (positional filter).
 Only candidates that pass all three are compared.  Everything is DataFrame expressions.
+
+Notices are often wrapped, so overlapping stretches of words across line breaks are searched like lines.
+A stretch is three times as long as the templates it is for, so words from all over a text don't add up.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +36,7 @@ TEMPLATES = [
     ("reserved", "all rights reserved"),
 ]
 
+BLOCKS = "array<struct<only int, words array<string>>>"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,7 +59,8 @@ def _places(words: Column, phrase: str) -> Column:
 def similar_lines(lines: DataFrame, templates: list[tuple[str, str]], share: float) -> DataFrame:
     """``line``, ``label`` and ``score`` of each line that holds ``share`` of a template's words.
 
-    ``lines`` has ``line`` (a key) and ``words`` (the line's different words that any template has).
+    ``lines`` has ``line`` (a key), ``words`` (the line's different words that any template has) and
+    ``only`` (the number of different words of the templates to look for; null: all templates).
     """
     spark = lines.sparkSession
     given = spark.createDataFrame([(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(templates)], "template int, label string, words array<string>")
@@ -67,35 +74,60 @@ def similar_lines(lines: DataFrame, templates: list[tuple[str, str]], share: flo
         return rows.withColumn("set", F.array_sort(F.transform("words", lambda w: ranks[w]))).drop("words")
 
     prefix = ordered(given).select("template", "label", "need", F.col("set").alias("wanted"), F.posexplode("set").alias("i", "word")).where(F.col("i") <= F.size("wanted") - F.col("need"))
-    seen = ordered(lines).select("line", "set", F.posexplode("set").alias("j", "word"))
+    seen = ordered(lines).select("line", "only", "set", F.posexplode("set").alias("j", "word"))
     size, wanted = F.size("set"), F.size("wanted")
-    near = seen.join(F.broadcast(prefix), "word").where(
+    near = seen.join(F.broadcast(prefix), "word").where(F.col("only").isNull() | (F.col("only") == wanted)).where(
         (size >= F.col("need")) & (F.col("j") <= size - F.col("need")) & (1 + F.least(wanted - F.col("i") - 1, size - F.col("j") - 1) >= F.col("need"))
     )
     common = F.size(F.array_intersect("set", "wanted"))
     return near.where(common >= F.col("need")).groupBy("line", "label").agg(F.max(common / wanted).alias("score"))
 
 
+def _stretches(words: Column, held: Column, templates: list[tuple[str, str]], share: float) -> list[Column]:
+    """Arrays of (``only``, ``words``): overlapping stretches for the templates of each size.
+
+    Any run of words twice as long as a template is in one stretch.  ``held`` has the template words in
+    the whole text; where they are too few for all templates of a size, no stretch can have enough.
+    """
+    sizes: dict[int, list[list[str]]] = {}
+    for _, text in templates:
+        sizes.setdefault(len(set(text.split())), []).append(text.split())
+    found = []
+    for size, alike in sizes.items():
+        step, need = max(map(len, alike)), F.ceil(F.lit(size * share - 1e-9))
+        wanted = _strings(sorted({w for t in alike for w in t}))
+        enough = reduce(Column.__or__, (F.size(F.array_intersect(_strings(sorted(set(t))), held)) >= need for t in alike))
+        starts = F.sequence(F.lit(1), F.size(words), F.lit(step))
+        parts = F.transform(starts, lambda i: F.struct(F.lit(size).alias("only"), F.array_intersect(wanted, F.slice(words, i, 3 * step)).alias("words")))
+        parts = F.filter(parts, lambda p: F.size(p["words"]) >= need)
+        found.append(F.when(enough, parts).otherwise(F.array().cast(BLOCKS)))
+    return found
+
+
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES, share: float = 0.9) -> DataFrame:
     """License labels of each whole text.
 
     A-Z count as a-z.  Returns ``doc_id``; ``n_words``; ``places``, the first words (from 0) of all phrases in
     order; ``phrase_labels``; ``labels``, also those of templates; ``score``, the largest share of a
-    template in a line, 1 where a phrase occurs.  Null and empty texts have no words, places or labels.
+    template in a line or a stretch of words, 1 where a phrase occurs.  Null and empty texts have no words, places or labels.
     """
     text = F.translate("text", _UPPER, _LOWER)
     vocabulary = sorted({w for _, t in templates for w in t.split()})
     least = min(-(-len(set(t.split())) * share // 1) for _, t in templates)
     words = F.col("all_words")
     rows = texts(docs).select("doc_id", text.alias("text")).withColumn("all_words", _words(F.col("text")))
+    rows = rows.withColumn("held", F.array_intersect(_strings(vocabulary), words))
     lines = F.transform(F.split("text", "\n"), lambda line: F.array_intersect(_strings(vocabulary), _words(line)))
     rows = rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.size(words).cast("long").alias("n_words"),
         *(_places(words, p).alias(f"p{i}") for i, p in enumerate(phrases)),
-        F.filter(lines, lambda ws: F.size(ws) >= abs(int(least))).alias("lines"),
+        F.concat(
+            F.transform(F.filter(lines, lambda ws: F.size(ws) >= abs(int(least))), lambda ws: F.struct(F.lit(None).cast("int").alias("only"), ws.alias("words"))),
+            *_stretches(words, F.col("held"), templates, share),
+        ).alias("lines"),
     )
     rows = written(rows, "license-words")
-    lines = rows.select("row", F.posexplode("lines").alias("at", "words")).select(F.struct("row", "at").alias("line"), "words")
+    lines = rows.select("row", F.posexplode("lines").alias("at", "block")).select(F.struct("row", "at").alias("line"), "block.only", "block.words")
     found = similar_lines(lines, templates, share).groupBy(F.col("line.row").alias("row")).agg(F.collect_set("label").alias("more"), F.max("score").alias("share"))
     labels = F.array_compact(F.array(*(F.when(F.size(f"p{i}") > 0, label) for i, label in enumerate(phrases.values()))))
     return rows.join(found, "row", "left").select(
