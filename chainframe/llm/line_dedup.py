@@ -47,6 +47,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     firsts = windows.groupBy("fingerprint", "around").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last").drop("last")
     firsts = written(firsts, "first-windows")  # the join can then split a common passage among tasks
     seeds = windows.join(firsts, ["fingerprint", "around"]).where(F.col("first") < here)
+    # Documents are joined as structs, which are equal also where both ids are null.
     # A match is a document, an earlier place and the distance of their line numbers.
     pair = [*KEY, "source", "apart"]
     last = F.col("line") + F.col("n") - 1
@@ -55,9 +56,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.explode(F.sequence(F.col("line") - F.col("before"), last + F.col("after"))).alias("at"),
     )
     reach = reach.groupBy(*pair, F.col("at").alias("line")).agg(F.max(F.col("at").between(F.col("line"), F.col("last"))).alias("seed"))
-    own = lines.select(*KEY, "line", "hash", "place")
+    own = lines.select(F.struct(*KEY).alias("document"), "line", "hash", "place")
     earlier = lines.select(F.struct(*KEY).alias("source"), F.col("line").alias("source_line"), F.col("hash"))
-    equal = reach.join(own, [*KEY, "line"]).withColumn("source_line", F.col("line") - F.col("apart")).join(earlier, ["source", "source_line", "hash"])
+    equal = reach.withColumn("document", F.struct(*KEY)).join(own, ["document", "line"]).withColumn("source_line", F.col("line") - F.col("apart")).join(earlier, ["source", "source_line", "hash"])
     run = F.col("line") - F.row_number().over(Window.partitionBy(*pair).orderBy("line"))
     equal = equal.withColumn("run", run).withColumn("whole", F.max("seed").over(Window.partitionBy(*pair, "run")))
     return equal.where("whole").select(*KEY, "place").distinct()

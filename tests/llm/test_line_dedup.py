@@ -33,6 +33,13 @@ def test_repeats_inside_a_text_and_repeated_rows(spark):
     assert result(spark, rows) == [(1, f"{passage}\nmiddle"), rows[1], rows[2], (3, "")]
 
 
+def test_rows_without_ids_lose_passages_too(spark):
+    passage = "\n".join(line(i) for i in range(5))
+    left = result(spark, [(None, f"{passage}\nfirst"), (None, f"{passage}\nsecond"), (1, f"{passage}\nthird")])
+    assert sum(passage in text for _, text in left) == 1
+    assert sorted(text.split("\n")[-1] for _, text in left) == ["first", "second", "third"]
+
+
 def test_every_long_run_is_found(spark):
     """No run of min_words words stands in a later text where its first copy's text has it too."""
     rng = random.Random(3)
