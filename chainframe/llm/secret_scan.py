@@ -1,7 +1,7 @@
 """Secrets in documents: fixed rules, and a character network for what the rules don't name.
 
-A candidate is a run of key-like characters with a digit.  A small convolutional network reads it with
-the text around it.  It learns from labelled findings, has its outputs calibrated on findings kept
+A candidate is a run of key-like characters.  A small convolutional network reads all of it in
+overlapping windows, each with the text around it, and the highest score counts.  It learns from labelled findings, has its outputs calibrated on findings kept
 back from training, and its threshold is the highest that still finds the wanted share of them.
 """
 
@@ -29,8 +29,7 @@ KINDS = [kind for kind, *_ in RULES]
 LEARNED = "learned"
 
 _HINTS = ("passw", "secret", "token", "api")
-_KEY_LIKE = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
-_FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9+/_.=-]*")
+_KEY_LIKE = re.compile(r"[A-Za-z0-9+/_.=-]+")
 BEFORE, INSIDE, AFTER = 20, 32, 12
 WINDOW = BEFORE + INSIDE + AFTER
 
@@ -45,21 +44,18 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, least: int = 12) -> list[tuple[int, int]]:
-    """Start and end of each run of ``least`` or more key-like characters with a digit."""
-    found, done = [], 0
-    for m in _FROM_DIGIT.finditer(text):
-        start = m.start()
-        while start > done and text[start - 1] in _KEY_LIKE:
-            start -= 1
-        done = m.end()
-        if done - start >= least:
-            found.append((start, done))
-    return found
+    """Start and end of each run of ``least`` or more key-like characters."""
+    return [m.span() for m in _KEY_LIKE.finditer(text) if m.end() - m.start() >= least]
+
+
+def windows(start: int, end: int) -> list[tuple[int, int]]:
+    """Start and end of the windows that cover a candidate, each overlapping half of the one before."""
+    return [(a, min(end, a + INSIDE)) for a in range(start, max(end - INSIDE // 2, start + 1), INSIDE // 2)]
 
 
 def context(text: str, start: int, end: int) -> str:
-    """The head of a candidate with the text before and after it, always ``WINDOW`` characters."""
-    return text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : min(end, start + INSIDE)].ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
+    """A window with the text before and after it, always ``WINDOW`` characters."""
+    return text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start:end].ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
 
 
 @dataclass
@@ -142,9 +138,9 @@ class CharNetwork:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the rules' ``spans``, and all ``candidates`` with their context, of each whole text.
+    """``doc_id``, the rules' ``spans``, and all ``candidates`` of each whole text, a row for each window.
 
-    A candidate is labelled true if it shares characters with a span.  Null and empty texts have neither.
+    A row has its candidate's start and end.  It is labelled true if the window shares characters with a span.  Null and empty texts have neither.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,8 +149,9 @@ def scan(docs: DataFrame) -> DataFrame:
             for text in frame["text"]:
                 spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in rule_spans(text)])
                 found.append([
-                    {"start": a, "end": b, "context": context(text, a, b), "label": any(s["start"] < b and a < s["end"] for s in spans[-1])}
+                    {"start": a, "end": b, "context": context(text, c, d), "label": any(s["start"] < d and c < s["end"] for s in spans[-1])}
                     for a, b in candidates(text)
+                    for c, d in windows(a, b)
                 ])
             yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": spans, "candidates": found})
 
@@ -185,10 +182,13 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
         for frame in frames:
             rows = [(i, c) for i, cs in enumerate(frame["candidates"]) for c in cs]
             scores = network.probability([c["context"] for _, c in rows]) if network else []
-            spans = [list(s) for s in frame["spans"]]
+            spans, best = [list(s) for s in frame["spans"]], {}
             for (i, c), score in zip(rows, scores):
-                if score >= network.threshold and not c["label"]:
-                    spans[i].append({"kind": LEARNED, "start": c["start"], "end": c["end"]})
+                key = i, c["start"], c["end"]
+                best[key] = max(best.get(key, 0), 2 if c["label"] else score)  # 2: the rules have it
+            for (i, start, end), score in best.items():
+                if network.threshold <= score < 2:
+                    spans[i].append({"kind": LEARNED, "start": start, "end": end})
             yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": [sorted(s, key=lambda x: (x["start"], order[x["kind"]])) for s in spans]})
 
     return found.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans array<struct<kind string, start long, end long>>")
