@@ -134,7 +134,7 @@ class CharNetwork:
             a, b = a - 0.1 * float((error * logits).mean()), b - 0.1 * float(error.mean())
         self.scale = (a, b)
         found = np.sort(1 / (1 + np.exp(-np.clip(a * logits[y > 0] + b, -30, 30))))
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+        self.threshold = float(found[int((1 - recall) * len(found) + 1e-9)])
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -161,9 +161,15 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def train(findings: DataFrame, most: int = 6000, recall: float = 0.95) -> CharNetwork | None:
-    """A network from at most ``most`` findings (``context``, ``label``), the same ones at each run."""
-    some = findings.orderBy(F.xxhash64("context"), "label").limit(most).select("context", "label").toPandas()
-    return CharNetwork.fit(list(some["context"]), some["label"].to_numpy(), recall)
+    """A network from at most ``most`` different findings (``context``, ``label``), the same ones at each run.
+
+    Both labels get half of them, or one gets what the other leaves: secrets are rare among candidates.
+    """
+    different = written(findings.select("context", "label").distinct(), "different-findings")
+    order = [F.xxhash64("context"), F.col("context")]
+    some = pd.concat([different.where(F.col("label") == label).orderBy(*order).limit(most).toPandas() for label in (True, False)])
+    some = some.iloc[np.argsort(some.groupby("label").cumcount(), kind="stable")[:most]]
+    return CharNetwork.fit(list(some["context"]), some["label"].to_numpy(bool), recall)
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:

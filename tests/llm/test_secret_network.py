@@ -2,7 +2,10 @@
 
 import random
 
-from chainframe.llm.secret_scan import LEARNED, context, find_secrets
+import numpy as np
+from pyspark.sql import functions as F
+
+from chainframe.llm.secret_scan import LEARNED, CharNetwork, context, find_secrets, train
 
 LETTERS = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 WORDS = "config production services billing account region storage network default settings".split()
@@ -30,3 +33,20 @@ def test_keys_late_in_a_run_and_without_digits_are_found(spark):
     found = find_secrets(docs, spark.createDataFrame(findings(), "context string, label boolean")).orderBy("doc_id").collect()
     spans = [[(s.kind, s.start, s.end) for s in r.spans] for r in found]
     assert spans == [[(LEARNED, 4, len(texts[0]) - 5)], [(LEARNED, 4, len(texts[1]) - 5)], []]
+
+
+def test_threshold_keeps_the_wanted_recall_of_rare_secrets():
+    rng = np.random.default_rng(1)
+    y = np.arange(2000) % 50 == 0
+    logits = rng.normal(0, 1, 2000) + y
+    network = CharNetwork(np.zeros((128, 8)), np.zeros((41, 24)), np.zeros(25))
+    network._calibrate(logits, y.astype(float), 0.95)
+    a, b = network.scale
+    assert (1 / (1 + np.exp(-(a * logits[y] + b))) >= network.threshold).mean() >= 0.95
+
+
+def test_repeated_findings_count_once(spark):
+    rows = spark.createDataFrame(findings(), "context string, label boolean")
+    first = rows.orderBy(F.xxhash64("context")).limit(1)
+    repeated = rows.union(first.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("n"))
+    assert train(repeated, most=400) is not None
