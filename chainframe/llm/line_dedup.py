@@ -1,9 +1,9 @@
-"""Repeated passages removed from documents by winnowing over line hashes.
+"""Repeated passages removed from documents by joining windows of line hashes.
 
-A window holds consecutive lines up to a number of words.  The smallest line hash in a window is its
-fingerprint, so equal windows always choose the same one.  A fingerprint is looked up together with
-its window's hashes and meets only the first place that has both, never all its copies.  From
-there the match is extended line by line both ways, and the later copy of each run is deleted.
+A window holds consecutive lines up to a number of words, and every line starts one.  All windows are
+kept.  Each is looked up by the hash of all its lines, together with the smallest line hash, and meets
+only the first place that has both, never all its copies.  From there the match is extended line by
+line both ways, and the later copy of each run is deleted.
 """
 
 from __future__ import annotations
