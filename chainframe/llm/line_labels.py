@@ -118,8 +118,9 @@ def _lines(text: str) -> list[str]:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 3000, lines: int = 40) -> LineField:
-    """Learns from at most ``most`` labelled documents (``doc_id``, ``quality``), ``lines`` lines of each.
+    """Learns from all lines of at most ``most`` labelled documents (``doc_id``, ``quality``).
 
+    Long texts are cut into sequences of ``lines`` lines, with features from the whole text.
     All lines of a document of quality 0 count as boilerplate, all of quality 1 as content.
     """
     some = labels.select("doc_id", "quality").where("quality is not null and doc_id is not null").dropDuplicates(["doc_id"])
@@ -127,11 +128,12 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000, lines: int = 40)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"quality": frame["quality"], "rows": [line_features(_lines(t)[:lines]).astype(np.float32).tobytes() for t in frame["text"]]})
+            yield pd.DataFrame({"quality": frame["quality"], "rows": [line_features(_lines(t)).astype(np.float32).tobytes() for t in frame["text"]]})
 
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(some), "doc_id").select("quality", "text")
     table = rows.mapInPandas(run, "quality int, rows binary").toPandas()
-    return LineField.fit([(np.frombuffer(r, np.float32).reshape(-1, FEATURES), int(q > 0)) for q, r in zip(table["quality"], table["rows"]) if r])
+    whole = [(np.frombuffer(r, np.float32).reshape(-1, FEATURES), int(q > 0)) for q, r in zip(table["quality"], table["rows"])]
+    return LineField.fit([(x[at : at + lines], y) for x, y in whole for at in range(0, len(x), lines)])
 
 
 def judge(docs: DataFrame, field: LineField, least_content: float = 0.5) -> DataFrame:
