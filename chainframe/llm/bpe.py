@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -24,6 +25,10 @@ from chainframe.llm.parts import TextEncoder, joined
 
 #: Words of more bytes than this take LONG_WORDS, which contracts equal pairs together.
 LONG = 200
+#: Words of more bytes than this are merged pair by pair from a heap: each step of a query reads the whole word.
+VERY_LONG = 2000
+#: Bytes of text, and words, that a task encodes at a time.
+SLICE, GROUP = 3 << 20, 30_000
 
 # A row is a token at the position of its last byte, with its right neighbour `nid` of `step` bytes.
 # `best` packs a word's lowest rank, its leftmost position and the neighbour's length in one integer.
@@ -120,12 +125,34 @@ class WordEncoder:
             raw = w.encode()
             if (rank := self.ranks.get(raw)) is not None:
                 yield w, rank.to_bytes(4, "little")
+            elif len(raw) > VERY_LONG:
+                yield w, self._merge_by_heap(raw)
             else:
                 (long if len(raw) > LONG else short).append((w, raw))
-        for group, query, size in ((short, WORDS, 80_000), (long, LONG_WORDS, 100)):
+        for group, query, size in ((short, WORDS, GROUP), (long, LONG_WORDS, 100)):
             for at in range(0, len(group), size):
                 yield from self._merge(group[at : at + size], query)
 
+    def _merge_by_heap(self, raw: bytes) -> bytes:
+        """Token ids of one word; the heap gives the pair of the lowest rank, and of equal ones the leftmost."""
+        n, rank_of = len(raw), self.ranks.get
+        ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the token that starts at a byte; 0: no token starts there
+        pairs = [(rank, at, at + 2) for at in range(n - 1) if (rank := rank_of(raw[at : at + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            _, at, end = heappop(pairs)
+            middle = ends[at]
+            if not middle or middle >= n or ends[middle] != end:
+                continue  # one of its tokens is part of a longer one by now
+            ends[at], ends[middle] = end, 0
+            if end < n:
+                before[end] = at
+                if (rank := rank_of(raw[at : ends[end]])) is not None:
+                    heappush(pairs, (rank, at, ends[end]))
+            if (left := before[at]) >= 0 and (rank := rank_of(raw[left:end])) is not None:
+                heappush(pairs, (rank, left, end))
+        return np.array([self.ranks[raw[at:end]] for at, end in enumerate(ends) if end], "<i4").tobytes()
+
     def _merge(self, group: list[tuple[str, bytes]], query: str) -> Iterator[tuple[str, bytes]]:
         n = np.array([len(raw) for _, raw in group])
         text = np.frombuffer(b"".join(raw for _, raw in group), np.uint8)
@@ -149,13 +176,14 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     """Token ids of each whole text: ``doc_id``, ``ids`` (array of int).
 
     A null or empty text has no ids.  Repeated rows are encoded alike; columns other than
-    ``doc_id`` and ``text`` are not read.
+    ``doc_id`` and ``text`` are not read.  Runs of letters of any length are encoded in time
+    close to proportional to their length.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def run(batches: Iterator[pa.RecordBatch], ranks: Broadcast = ranks) -> Iterator[pa.RecordBatch]:
         encode_texts = TextEncoder(WordEncoder(ranks.value))
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encode_texts(batch.column("text"))], ["doc_id", "ids"])
 
     return texts(docs).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")

@@ -3,7 +3,8 @@
 Texts are compared without white space.  A group begins as all texts of one length; each round reads
 the next stretch of bytes and splits every group by it.  Texts alone in their group leave at once,
 and the others once their bytes are used up, so only copies are read to the end.  Groups are counted
-with partial sums and joined back, so a group of any size is never gathered in one task.
+with partial sums and joined back, so a group of any size is never gathered in one task.  A bitmap of
+fixed size says which texts may have a group; the others stay where they are and are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,15 +18,29 @@ from chainframe.llm.common import texts, written
 
 #: Bytes that the first round compares; each later one compares WIDER times as many.
 FIRST, WIDER = 64, 32
+#: Bits that say which groups exist.
+MARKS = 1 << 24
 SPACE = " \t\n\x0b\f\r"
 
 
+def _in_some_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose (part, digit) isn't among ``groups``; none that is gets lost.
+
+    The groups' hashes set bits of a map with MARKS bits, sent to all tasks as at most MARKS / 64 numbers.
+    """
+    mark = f"pmod(xxhash64(part, digit), {MARKS})"
+    marks = groups.groupBy(F.expr(f"{mark} div 64").alias("_at")).agg(F.expr(f"bit_or(shiftleft(1L, cast({mark} % 64 as int)))").alias("_marks"))
+    near = rows.join(F.broadcast(marks), F.expr(f"{mark} div 64") == F.col("_at"))
+    return near.where(F.expr(f"getbit(_marks, cast({mark} % 64 as int)) = 1")).select(rows.columns)
+
+
 def _split(rows: DataFrame, at: int, width: int) -> DataFrame:
     """Members of groups that still have two or more rows after splitting by ``width`` bytes."""
     rows = rows.withColumn("digit", F.expr(f"substring(bytes, {at + 1}, {width})"))
     groups = rows.groupBy("part", "digit").agg(F.min("row").alias("next"), F.count("*").alias("n")).where("n > 1")
     # Written first, so that the join deals out rows anew and a large group can go to several tasks.
-    return rows.join(written(groups, "radix-counts"), ["part", "digit"]).select("row", "bytes", F.col("next").alias("part"))
+    groups = written(groups, "radix-counts")
+    return _in_some_group(rows, groups).join(groups.hint("merge"), ["part", "digit"]).select("row", "bytes", F.col("next").alias("part"))
 
 
 def mark_copies(docs: DataFrame) -> DataFrame:
