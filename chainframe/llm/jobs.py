@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainframe.llm import bpe, exact_dedup, licenses, line_dedup, line_labels, mixing, quality, secret_scan, simhash, token_files
+from chainframe.llm import bpe, exact_dedup, filter_audit, licenses, line_dedup, line_labels, mixing, quality, secret_scan, simhash, token_files, warc
 from chainframe.session import fresh_dir
 
 #: Documents with a lower quality score are rejected.
@@ -101,3 +101,16 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     sizes = mixing.mix_sizes(_table(spark, tables, "documents"))
     return sizes.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the pages to WARC archives and reads each one's record back through their index."""
+    folder, pages = fresh_dir(spark, "archives"), _table(spark, tables, "pages")
+    warc.write_archives(pages, folder)
+    records = warc.read_records(spark, folder, pages, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document filter removes from each source, in every order of the filters."""
+    return filter_audit.audit(filter_audit.failures(_table(spark, tables, "documents"), _table(spark, tables, "labels")))
