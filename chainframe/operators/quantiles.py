@@ -9,7 +9,7 @@ range that holds the rank.  Both steps are ordinary distributed aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGES = 1000
@@ -50,3 +50,22 @@ def median_value(df: DataFrame, col: str) -> int | None:
     a = _value_at_rank(vals, col, low_rank, lo, width)
     b = a if high_rank == low_rank else _value_at_rank(vals, col, high_rank, lo, width)
     return (a + b) // 2
+
+
+def group_quantiles(df: DataFrame, keys: list[str], col: str, shares: dict[str, int], width: int = 1000) -> DataFrame:
+    """Per group and each name in ``shares``: the smallest value that so many percent of the group's values don't exceed.
+
+    Values are counted first by range and then within the range that holds the rank, so neither a group's rows nor all its
+    different values meet in one task.  Nulls don't count.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count("*").alias("_n"))
+    counts = counts.withColumn("_range", F.floor(F.col(col) / width))
+    by_range = Window.partitionBy(*keys).orderBy("_range")
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in"))
+    ranges = ranges.withColumn("_upto", F.sum("_in").over(by_range)).withColumn("_all", F.sum("_in").over(Window.partitionBy(*keys)))
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("_name"), F.ceil(F.col("_all") * share / 100).alias("_rank")) for name, share in shares.items()]))
+    spots = ranges.select(*keys, "_range", (F.col("_upto") - F.col("_in")).alias("_before"), "_upto", wanted.alias("_w"))
+    spots = spots.where("_w._rank > _before and _w._rank <= _upto").select(*keys, "_range", "_before", "_w.*")
+    inside = counts.withColumn("_sum", F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy(col)))
+    hits = inside.join(spots, [*keys, "_range"]).where("_before + _sum >= _rank")
+    return hits.groupBy(*keys).agg(*[F.min(F.when(F.col("_name") == name, F.col(col))).alias(name) for name in shares])

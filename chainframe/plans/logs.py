@@ -3,9 +3,12 @@ canonical log table, the incremental raw extract and chain-ordered storage."""
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from ..operators.transfers import TRANSFER_COLUMNS, canonical_transfers
 from ..session import fresh_dir
 from ..sources import scan
 from ..sources.tables import SCHEMAS, Tables
+from ..streaming.feed import read_table_or_empty, write_batch
 
 LOG_COLUMNS = [
     "stream_id", "seq", "block_number", "block_hash", "transaction_hash", "transaction_index",
@@ -186,34 +190,65 @@ def finalized_heads(head_reports: DataFrame) -> DataFrame:
 EXTRACT_COLUMNS = ["block_number", "block_hash", "transaction_index", "log_index", "address", "topics", "data"]
 
 
-def extract_rows(t: Tables, request: LogRequest) -> DataFrame:
-    """Matching rows of finalized, non-void blocks, once per log."""
+def finalized_blocks(t: Tables, request: LogRequest) -> DataFrame:
+    """The finalized block versions in the request's range, those without logs included."""
     heads = F.broadcast(finalized_heads(t.head_reports))  # one row per stream
-    logs = t.evm_logs.where(request.predicate()).join(heads, "stream_id").where(
-        F.col("block_number") <= F.col("finalized")
-    )
-    return once_per_log(drop_void(logs, t.rollbacks).select("stream_id", "seq", *EXTRACT_COLUMNS)).select(
-        EXTRACT_COLUMNS
-    )
+    blocks = t.block_headers.where(scan.in_range("block_number", request.from_block, request.to_block))
+    blocks = drop_void(blocks.join(heads, "stream_id").where(F.col("block_number") <= F.col("finalized")), t.rollbacks)
+    return blocks.select("block_number", "block_hash").distinct()
 
 
-def incremental_extract_into(spark: SparkSession, root: str, table: str, request: LogRequest) -> DataFrame:
-    """Top up the raw table at ``table`` with only the blocks it does not cover yet.
+class RawExtract:
+    """Stored logs of one filter, with the blocks that they cover, also those without a match.
 
-    Covered blocks are identified by (block_number, block_hash); a rerun or an
-    overlapping range appends nothing already present.  One table per filter.
+    Each filter has its own folder below ``table``, named by a digest of its topics and addresses.  A run writes its logs and then its
+    blocks under the run's number; the logs of a run that stopped before its blocks were written are never read.
     """
-    wanted = extract_rows(Tables(spark, root), request)
-    try:
-        existing = spark.read.schema(_extract_schema()).parquet(table)
-        covered = existing.select("block_number", "block_hash").distinct()
-        new = wanted.join(covered, ["block_number", "block_hash"], "left_anti")
-    except Exception as e:  # first run: the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        new = wanted
-    new.write.mode("append").parquet(table)
-    return spark.read.schema(_extract_schema()).parquet(table)
+
+    def __init__(self, spark: SparkSession, table: str, request: LogRequest):
+        wanted = [sorted(x.lower() for x in xs) if xs is not None else None for xs in (request.topic0s, request.addresses)]
+        self.spark, self.request = spark, request
+        self.folder = f"{table}/filter-{hashlib.sha256(json.dumps(wanted).encode()).hexdigest()[:16]}"
+        self.covered = read_table_or_empty(spark, f"{self.folder}/blocks", "block_number bigint, block_hash string")
+
+    def _stored(self) -> DataFrame:
+        schema = _extract_schema().add("batch_id", "long")
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.folder}/logs")
+        except AnalysisException as e:  # no run has found a log
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def rows(self) -> DataFrame:
+        """The stored logs in the request's range."""
+        finished = F.broadcast(self.covered.select("batch_id").distinct())  # one row per run
+        stored = self._stored().join(finished, "batch_id", "left_semi")
+        return stored.where(scan.in_range("block_number", self.request.from_block, self.request.to_block)).select(EXTRACT_COLUMNS)
+
+    def top_up(self, t: Tables) -> tuple[int, int]:
+        """Add the logs of finalized blocks not covered yet; returns the numbers of blocks read and rows added."""
+        runs = self.covered.select("batch_id").union(self._stored().select("batch_id"))
+        run = (runs.agg(F.max("batch_id")).first()[0] or 0) + 1
+        place = ["block_number", "block_hash"]
+        lacking = finalized_blocks(t, self.request).join(self.covered, place, "left_anti").persist()
+        blocks, low, high = lacking.agg(F.count("*"), F.min("block_number"), F.max("block_number")).first()
+        if not blocks:
+            return 0, 0
+        logs = t.evm_logs.where(self.request.predicate() & scan.log_range(low, high)).join(lacking, place, "left_semi")
+        rows = once_per_log(drop_void(logs, t.rollbacks).select("stream_id", "seq", *EXTRACT_COLUMNS)).select(EXTRACT_COLUMNS).persist()
+        added = rows.count()  # before the blocks are written, which changes what is lacking
+        write_batch(rows, f"{self.folder}/logs", run)
+        write_batch(lacking, f"{self.folder}/blocks", run)
+        rows.unpersist()
+        lacking.unpersist()
+        return blocks, added
+
+
+def incremental_extract_into(spark: SparkSession, root: str, table: str, request: LogRequest) -> DataFrame:
+    """Top up the stored logs of the request's filter below ``table`` with the blocks they lack; the logs in its range."""
+    RawExtract(spark, table, request).top_up(Tables(spark, root))
+    return RawExtract(spark, table, request).rows()
 
 
 def _extract_schema():
@@ -231,6 +266,16 @@ def incremental_extract(
     return incremental_extract_into(spark, root, table or fresh_dir(spark, "raw_extract"), request)
 
 
+def extract_top_up(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """What four runs over the same store read: half the range, all of it twice, and then another topic."""
+    t = Tables(spark, root)
+    low, high = t.block_headers.agg(F.min("block_number"), F.max("block_number")).first()
+    table = table or fresh_dir(spark, "raw_extract")
+    runs = [] if low is None else [(ERC20_TRANSFER, (low + high) // 2), (ERC20_TRANSFER, high), (ERC20_TRANSFER, high), (V3_SWAP, high)]
+    report = [(n, *RawExtract(spark, table, LogRequest((event.topic0,), None, low, end)).top_up(t)) for n, (event, end) in enumerate(runs, 1)]
+    return spark.createDataFrame(report, "run int, blocks_read bigint, rows_added bigint")
+
+
 def chain_ordered_rows(spark: SparkSession, root: str, n: int = 100, out_path: str | None = None) -> DataFrame:
     """Write all canonical transfers in chain order; return the first ``n`` with their rank.
 

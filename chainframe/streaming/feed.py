@@ -1,7 +1,8 @@
 """Following landed delivery files with Structured Streaming.
 
-A feed folder holds ``logs/`` (files with the ``evm_logs`` schema) and
-``rollbacks/`` (files with the ``rollbacks`` schema), landed in delivery
+A feed folder holds ``logs/`` (files with the ``evm_logs`` schema) and, from
+the first fork and the first finality report on, ``rollbacks/`` and ``heads/``
+(files with the ``rollbacks`` and ``head_reports`` schemas), landed in delivery
 order.  Logs are read as a file stream with a declared schema; rollbacks known
 up to a batch are those landed with a delivery number at or below the batch's
 highest one, which is the rollback stream read in seq order.
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.forks import stream_watermarks
 from ..sources.tables import SCHEMAS
 
 
@@ -26,37 +29,47 @@ def logs_dir(feed: str) -> str:
     return os.path.join(feed, "logs")
 
 
-def rollbacks_dir(feed: str) -> str:
-    return os.path.join(feed, "rollbacks")
+def read_landed(spark: SparkSession, feed: str, folder: str, table: str) -> DataFrame:
+    """All rows landed so far in one of the feed's folders, with the schema of ``table``; none before the folder exists."""
+    try:
+        return spark.read.schema(SCHEMAS[table]).parquet(os.path.join(feed, folder))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS[table])
+
+
+def _follow_folder(spark: SparkSession, feed: str, folder: str, table: str, max_files_per_trigger: int) -> DataFrame:
+    """A folder's files as a stream.  As a pattern the folder may be missing, and its files are found once it appears."""
+    pattern = os.path.join(feed, f"{folder[:-1]}[{folder[-1]}]")
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
 
 
 def read_log_stream(spark: SparkSession, feed: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The landed logs as a stream, oldest files first, with the declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS["evm_logs"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(logs_dir(feed))
-    )
+    return _follow_folder(spark, feed, "logs", "evm_logs", max_files_per_trigger)
 
 
 def read_deliveries(spark: SparkSession, feed: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Landed logs and rollbacks as one stream; ``is_log`` tells them apart.
 
-    A rollback is input like a log, so it starts a batch also when no log follows it.
+    A rollback is input like a log, so it starts a batch also when no log follows it.  A feed without a fork so far
+    has no rollbacks folder.
     """
-    rollbacks = (
-        spark.readStream.schema(SCHEMAS["rollbacks"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(rollbacks_dir(feed))
-        .select("stream_id", "seq", "safe_block", F.lit(False).alias("is_log"))
-    )
+    rollbacks = _follow_folder(spark, feed, "rollbacks", "rollbacks", max_files_per_trigger)
+    rollbacks = rollbacks.select("stream_id", "seq", "safe_block", F.lit(False).alias("is_log"))
     logs = read_log_stream(spark, feed, max_files_per_trigger).withColumn("is_log", F.lit(True))
     return logs.unionByName(rollbacks, allowMissingColumns=True)
 
 
 def known_rollbacks(spark: SparkSession, feed: str) -> DataFrame:
     """All rollbacks landed so far; one voids only deliveries numbered below it, so it can be applied at any time."""
-    return spark.read.schema(SCHEMAS["rollbacks"]).parquet(rollbacks_dir(feed)).dropDuplicates(["stream_id", "seq"])
+    return read_landed(spark, feed, "rollbacks", "rollbacks").dropDuplicates(["stream_id", "seq"])
+
+
+def finalized_heads(spark: SparkSession, feed: str) -> DataFrame:
+    """Per stream, the highest finalized block reported so far in ``heads/``; a stream without a report has no row."""
+    return stream_watermarks(read_landed(spark, feed, "heads", "head_reports"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -22,7 +22,7 @@ from ..sources.tables import SCHEMAS
 from . import feed as FD
 
 N = wide.N_LIMBS
-PROGRESS_SCHEMA = "stream_id string, max_seq bigint, max_block bigint"
+PROGRESS_SCHEMA = "streams array<struct<stream_id: string, max_seq: bigint, max_block: bigint>>"
 
 
 class Tables:
@@ -40,12 +40,13 @@ def _progress(spark, t: Tables) -> DataFrame:
 
 
 def _write_progress(batch: DataFrame, t: Tables, batch_id: int) -> None:
+    """One row per batch: how far it got on each stream."""
     p = batch.groupBy("stream_id").agg(F.max("seq").alias("max_seq"), F.max("block_number").alias("max_block"))
-    FD.write_batch(p, t.progress, batch_id)
+    FD.write_batch(p.agg(F.collect_list(F.struct("stream_id", "max_seq", "max_block")).alias("streams")), t.progress, batch_id)
 
 
 def _seen_seq(spark, batch: DataFrame, t: Tables) -> DataFrame:
-    prev = _progress(spark, t).groupBy("stream_id").agg(F.max("max_seq").alias("_max_seq"))
+    prev = _progress(spark, t).select(F.inline("streams")).groupBy("stream_id").agg(F.max("max_seq").alias("_max_seq"))
     return FD.max_seq_per_stream(batch, prev)
 
 
@@ -146,16 +147,10 @@ def stream_blocks(spark: SparkSession, feed: str, out: str, start="latest", max_
     """
     t = Tables(out)
     first = resolve_start(spark, feed, t, start)
+    headers = FD.read_landed(spark, feed, "headers", "block_headers").select("stream_id", "seq")
     deliveries = None
-    hdir = os.path.join(feed, "headers")
-    try:
-        deliveries = (
-            spark.read.schema(SCHEMAS["block_headers"]).parquet(hdir).select("stream_id", "seq")
-            .unionByName(spark.read.schema(SCHEMAS["rollbacks"]).parquet(FD.rollbacks_dir(feed)).select("stream_id", "seq"))
-        )
-    except Exception as e:  # a feed without headers: no gap check
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
+    if not headers.isEmpty():  # else there is nothing to check the numbers against
+        deliveries = headers.unionByName(FD.known_rollbacks(spark, feed).select("stream_id", "seq"))
     follow(spark, feed, t, blocks_batch(spark, t, first, deliveries), max_files_per_trigger)
     return sinks.read_committed(spark.read.parquet(t.blocks), _progress(spark, t))
 

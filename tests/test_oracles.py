@@ -27,6 +27,7 @@ CASES = {
     "rollback_rows": (forks.rollback_rows, forks.ROLLBACK_ROWS_SQL),
     "block_arrival_latency": (latency.block_arrival_latency, latency.BLOCK_ARRIVAL_LATENCY_SQL),
     "latest_latency_by_endpoint": (latency.latest_latency_by_endpoint, latency.LATEST_LATENCY_BY_ENDPOINT_SQL),
+    "endpoint_report": (latency.endpoint_report, latency.ENDPOINT_REPORT_SQL),
 }
 
 
