@@ -11,6 +11,7 @@ from itertools import permutations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainframe.llm.common import written
 from chainframe.llm.text_counts import with_counts
 
 #: When a document fails a filter, by the counts of its text.  COPY fails texts that an earlier document has.
@@ -39,7 +40,7 @@ def failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "part", "digest", F.expr(fails).alias("fails")).join(marks, "doc_id", "left")
     rows = rows.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("good", "toxic")})
     kind = ["part", "fails", "good", "toxic"]
-    by_id = rows.groupBy("digest", "doc_id", *kind).agg(F.count("*").alias("n"))
+    by_id = written(rows.groupBy("digest", "doc_id", *kind).agg(F.count("*").alias("n")), "failed-filters")
 
     # All documents with an id count as copies at first; then the first of each text is put right.
     same_id = by_id.where("doc_id is not null").groupBy("digest", "doc_id").agg(F.collect_list(F.struct(*kind, "n")).alias("rows"))
