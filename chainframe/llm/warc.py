@@ -224,4 +224,6 @@ def read_records(spark: SparkSession, folder: str, wanted: DataFrame, payloads:
             if f:
                 f.close()
 
-    return keys.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(run, schema)
+    # A given number of tasks isn't reduced because the keys are small; the records that a task reads are not.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartitionByRange(tasks, "key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(run, schema)
