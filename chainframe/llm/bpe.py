@@ -28,7 +28,7 @@ LONG = 200
 #: Words of more bytes than this are merged pair by pair from a heap: each step of a query reads the whole word.
 VERY_LONG = 2000
 #: Bytes of text, and words, that a task encodes at a time.
-SLICE, GROUP = 3 << 20, 30_000
+SLICE, GROUP = 2 << 20, 20_000
 
 # A row is a token at the position of its last byte, with its right neighbour `nid` of `step` bytes.
 # `best` packs a word's lowest rank, its leftmost position and the neighbour's length in one integer.
