@@ -40,9 +40,14 @@ def read_landed(spark: SparkSession, feed: str, folder: str, table: str) -> Data
 
 
 def _follow_folder(spark: SparkSession, feed: str, folder: str, table: str, max_files_per_trigger: int) -> DataFrame:
-    """A folder's files as a stream.  As a pattern the folder may be missing, and its files are found once it appears."""
-    pattern = os.path.join(feed, f"{folder[:-1]}[{folder[-1]}]")
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
+    """A folder's files as a stream.  While the folder is missing, a pattern stands for it and finds its files once it appears."""
+    files = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    try:
+        return files.parquet(os.path.join(feed, folder))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return files.parquet(os.path.join(feed, f"{folder[:-1]}[{folder[-1]}]"))
 
 
 def read_log_stream(spark: SparkSession, feed: str, max_files_per_trigger: int = 1) -> DataFrame:
