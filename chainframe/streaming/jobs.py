@@ -95,6 +95,29 @@ def stream_transfers(spark: SparkSession, feed: str, out: str, max_files_per_tri
     return read_transfers(spark, feed, t)
 
 
+def last_batch(spark: SparkSession, out: str) -> int | None:
+    """The last recorded batch of the job that writes to ``out``."""
+    return _progress(spark, Tables(out)).agg(F.max("batch_id")).first()[0]
+
+
+def fork_effect(spark: SparkSession, feed: str, out: str, before: int | None) -> DataFrame:
+    """Per token: the transfers stored up to batch ``before``, how many of them forks have undone since, and those that count now.
+
+    The early figures hold every transfer, as they were when no fork was known.  Stored rows tell both times apart, so nothing
+    has to be saved in between.
+    """
+    t = Tables(out)
+    rows = drop_void(sinks.read_committed(spark.read.parquet(t.transfers), _progress(spark, t)), FD.known_rollbacks(spark, feed), keep_flag=True)
+    once = rows.groupBy("token_address", *LOG_IDENTITY).agg(
+        F.min_by("amount", "seq").alias("amount"), F.max(F.col("batch_id") <= F.lit(-1 if before is None else before)).alias("early"), F.max(~F.col("void")).alias("live")
+    ).where("early or live")
+    return once.groupBy("token_address").agg(
+        F.count_if("early").alias("early_transfers"), wide.sum_decimal_text("if(early, amount, '0')").alias("early_volume"),
+        F.count_if(F.expr("early and not live")).alias("undone_transfers"),
+        F.count_if("live").alias("transfers"), wide.sum_decimal_text("if(live, amount, '0')").alias("volume"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Raw blocks from a start block or the head
 

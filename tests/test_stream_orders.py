@@ -81,3 +81,18 @@ def test_user_code_gets_a_closing_rollback(spark, feed):
     assert hooks.transfers_with_fork_markers(spark, feed, out).count() == 5
     roll_back(spark, feed)
     assert hooks.transfers_with_fork_markers(spark, feed, out).count() == 3
+
+
+def test_what_the_first_fork_undoes(spark):
+    path, out = fresh_dir(spark, "feed"), fresh_dir(spark, "transfers")
+    kept, voided = delivery(spark, "s", 1, 100, (Z, A, 100)), delivery(spark, "s", 2, 104, (A, B, 20), (A, B, 1))
+    kept.union(voided).coalesce(1).write.parquet(f"{path}/logs")
+    assert jobs.last_batch(spark, out) is None
+    jobs.stream_transfers(spark, path, out)
+    before = jobs.last_batch(spark, out)
+    roll_back(spark, path)
+    # One undone transfer comes again in another stream, and a token appears.
+    again = voided.where("log_index = 1").withColumn("stream_id", F.lit("t"))
+    again.union(delivery(spark, "t", 3, 105, (Z, C, 7), token=OTHER)).coalesce(1).write.mode("append").parquet(f"{path}/logs")
+    jobs.stream_transfers(spark, path, out)
+    assert {r[0]: tuple(r[1:]) for r in jobs.fork_effect(spark, path, out, before).collect()} == {TOKEN: (3, "121", 1, 2, "101"), OTHER: (0, "0", 0, 1, "7")}
