@@ -239,37 +239,30 @@ def with_word_decimals(df, specs):
     ``wide_sql`` is false, so rows of other types skip the work.  A negative
     word is rendered as ``-(~w + 1)``: its complement's limbs with one added at
     the bottom of the carry chain.  The carry chain is plain integer
-    arithmetic, so the whole decode stays in generated code; all words share
-    the same four projections.
+    arithmetic, so the whole decode stays in generated code.  Each word is fixed
+    before the next one is decoded, which gives it a generated method of its own,
+    small enough for the JVM to compile.
     """
-    from pyspark.sql import functions as F
+    from ..session import fixed_columns
 
     def stage(frame, cols):
         return frame.select("*", *[F.expr(e).alias(n) for n, e in cols.items()])
 
-    neg = {out: f"_{out}_neg" for _, _, _, out in specs}
-    h = {out: f"_{out}_h" for _, _, _, out in specs}
-    r = {out: f"_{out}_r" for _, _, _, out in specs}
-    df = stage(df, {
-        neg[out]: f"coalesce({signed}, false) AND substring({word}, 1, 1) IN ('8','9','a','b','c','d','e','f')"
-        for word, _, signed, out in specs
-    })
-    flip = "translate({}, '0123456789abcdef', 'fedcba9876543210')"
-    df = stage(df, {
-        h[out]: f"if(coalesce({wide}, false), if({neg[out]}, {flip.format(word)}, {word}), null)"
-        for word, wide, _, out in specs
-    })
-    df = stage(df, {r[out]: hex_to_radix_limbs_sql(h[out], 64, BASE, N_LIMBS) for *_, out in specs})
-    texts = {}
-    for *_, out in specs:
-        carry = f"if({neg[out]}, 1L, 0L)"
+    for word, wide, signed, out in specs:
+        neg, h, r, text = (f"_{out}_{part}" for part in ("neg", "h", "r", "text"))
+        df = stage(df, {neg: f"coalesce({signed}, false) AND substring({word}, 1, 1) IN ('8','9','a','b','c','d','e','f')"})
+        flipped = f"translate({word}, '0123456789abcdef', 'fedcba9876543210')"
+        df = stage(df, {h: f"if(coalesce({wide}, false), if({neg}, {flipped}, {word}), null)"})
+        df = stage(df, {r: hex_to_radix_limbs_sql(h, 64, BASE, N_LIMBS)})
+        carry = f"if({neg}, 1L, 0L)"
         limbs = []
         for j in range(N_LIMBS):
-            t = f"({r[out]}[{j}] + {carry})"
+            t = f"({r}[{j}] + {carry})"
             limbs.append(f"{t} % {BASE}L")
             carry = f"({t} div {BASE}L)"
         parts = ", ".join(f"lpad(cast({x} as string), 9, '0')" for x in reversed(limbs))
-        text = f"regexp_replace(concat({parts}), '^0+(?=[0-9])', '')"
-        texts[out] = f"if({h[out]} IS NULL, NULL, concat(if({neg[out]}, '-', ''), {text}))"
-    df = stage(df, texts)
-    return df.drop(*neg.values(), *h.values(), *r.values())
+        # The sign carries the null: a condition around the digits would keep their shared parts from being computed only once.
+        sign = f"if({h} IS NULL, NULL, if({neg}, '-', ''))"
+        df = stage(df, {text: f"concat({sign}, regexp_replace(concat({parts}), '^0+(?=[0-9])', ''))"})
+        df = fixed_columns(df.drop(neg, h, r), **{out: text}).drop(text)
+    return df
