@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from chainframe.layouts import evm as A
-from chainframe.plans import decoding, factory
+from chainframe.plans import decoding, factory, ledger, views
 from tests import brute
 
 
@@ -86,3 +86,22 @@ def test_registry_and_swaps_of_its_children(spark, root, logs):
             expected[place(r), pool, f["sender"], f["recipient"], f["amount0"], f["amount1"], f["sqrtPriceX96"], f["liquidity"], int(f["tick"])] += 1
     assert Counter((place(r), *r[3:]) for r in factory.factory_child_events(spark, root).collect()) == expected
     assert expected
+
+
+def test_window_state_at_a_restart(spark, root):
+    blocks = Counter()
+    for r in brute.transfers(root).itertuples():
+        blocks[r.token_address, r.block_number] += r.amount
+    first, last = min(b for _, b in blocks), max(b for _, b in blocks)
+    for cursor, lookback in (((first + last) // 2, 300), (first, 14400)):
+        seen = {k for k in blocks if max(first, cursor - lookback + 1) <= k[1] <= cursor}
+        rows = views.warm_start_window(spark, root, cursor, first, lookback).collect()
+        assert {(r.token_address, r.block_number): r.block_sum for r in rows} == {k: str(blocks[k]) for k in seen}
+        assert len(rows) == len(seen) > 0
+
+
+def test_chained_transforms_may_change_the_row_count(spark, root):
+    legs = brute.legs(brute.transfers(root))
+    legs = legs[[d != 0 for d in legs.delta]]
+    expected = Counter(zip(legs.token_address, legs.address, legs.block_number, legs.log_index, legs.leg, map(str, legs.delta)))
+    assert bag(ledger.custom_transform(spark, root).drop("transaction_index")) == expected
