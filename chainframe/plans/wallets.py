@@ -103,7 +103,8 @@ def families(spark: SparkSession, transfers: DataFrame) -> DataFrame:
 
     ``transfers`` has ``at`` (a place in the chain), ``from_address`` and ``to_address``.  An address whose first transfer is
     one that it sent has no funder.  Funders always come earlier, so chains end.  Every round doubles the steps that
-    each address has followed, and writes a table, so a lost executor costs at most one round.
+    each address has followed, and writes a table, so a lost executor costs at most one round.  Many addresses may
+    share a root; only one row per join has it on the other side, so adaptive execution can split such a root's rows.
     """
     sides = F.inline(F.array(
         F.struct(F.col("from_address").alias("address"), F.lit(None).cast("string").alias("funder")),
