@@ -1,4 +1,4 @@
-"""Ordered scans (running maximum, previous row) that stay parallel on hot keys.
+"""Ordered scans (running maximum, running sum, previous row) that stay parallel on hot keys.
 
 A window partitioned only by a stream or an address sends a whole key to one
 task; one stream may hold a third of all rows.  These scans split the order
@@ -33,6 +33,18 @@ def running_max(
     )
 
 
+def running_sum(df: DataFrame, keys: list[str], order: list[str], values: list[str], bucket_col: str, width: int) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum over rows of the key up to and including this one."""
+    b = df.withColumn("_pb", F.expr(f"{bucket_col} div {width}"))
+    local_w = Window.partitionBy(*keys, "_pb").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumns({v: F.sum(v).over(local_w) for v in values})
+    before = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    summary = b.groupBy(*keys, "_pb").agg(*[F.sum(v).alias(v) for v in values])
+    prefix = summary.select(*keys, "_pb", *[F.sum(v).over(before).alias(f"_prior_{v}") for v in values])
+    joined = local.join(prefix, keys + ["_pb"])
+    return joined.withColumns({v: F.col(v) + F.coalesce(f"_prior_{v}", F.lit(0)) for v in values}).select(df.columns)
+
+
 def previous_row(
     df: DataFrame, keys: list[str], order_col: str, cols: list[str], prefix: str, width: int
 ) -> DataFrame:

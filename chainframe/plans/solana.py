@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import wide
 from ..layouts import solana as S
 from ..operators import borsh as B
+from ..operators.prefix import running_max
 from ..sources import scan
 from ..sources.tables import Tables
 
@@ -140,6 +142,50 @@ def decode_whirlpool_instructions(spark: SparkSession, root: str, program_id: st
     return B.decode_instructions(Tables(spark, root).sol_instructions, program_id, S.WHIRLPOOL_OTHER_INSTRUCTIONS).rows
 
 
+POSITION_STEPS = {
+    "open": ("openPosition", "openPositionWithMetadata", "openBundledPosition"),
+    "close": ("closePosition", "closeBundledPosition"),
+    "add": ("increaseLiquidity", "increaseLiquidityV2"),
+    "remove": ("decreaseLiquidity", "decreaseLiquidityV2"),
+}
+
+
+def lifetimes(instructions: DataFrame, range_slots: int = 100_000) -> DataFrame:
+    """One row per opening of a liquidity position, with what was added and removed until it closed or opened again.
+
+    ``instructions`` are decoded.  The latest opening or closing so far tells which life an instruction belongs to.  It is
+    looked up within ranges of slots and carried between them, so a busy position is split among tasks.
+    """
+    step = F.coalesce(*[F.when(F.col("instruction").isin(*names), name) for name, names in POSITION_STEPS.items()])
+    accounts, args = F.col("accounts"), F.col("args")
+    rows = instructions.select(
+        *POS, step.alias("step"), F.coalesce(accounts["position"], accounts["bundledPosition"]).alias("position"), accounts["whirlpool"].alias("whirlpool"),
+        *[args[f"tick{end}Index"].cast("int").alias(f"tick_{end.lower()}") for end in ("Lower", "Upper")], args["liquidityAmount"].alias("amount"),
+    ).where("step IS NOT NULL AND position IS NOT NULL").dropDuplicates(POS)
+    # A closing still belongs to the life that it ends, so a second row of it, just after, ends that life.
+    ends = F.when(F.col("step") == "close", F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    rows = rows.select("*", F.explode(ends).alias("ended"))
+    mark = F.when((F.col("step") == "open") | F.col("ended"), F.struct(*POS, (F.col("step") == "open").alias("alive")))
+    rows = running_max(rows.withColumn("mark", mark), ["position"], [*POS, "ended"], "mark", "life", "slot", range_slots)
+    opening = F.col("step") == "open"
+    return rows.where("life.alive AND NOT ended").groupBy("position", "life").agg(
+        *[F.max(F.when(opening, F.col(c))).alias(c) for c in ("whirlpool", "tick_lower", "tick_upper")],
+        wide.sum_decimal_text("if(step = 'add', amount, '0')").alias("added"), wide.sum_decimal_text("if(step = 'remove', amount, '0')").alias("removed"),
+        F.max(F.when(F.col("step") == "close", F.col("slot"))).alias("closed_slot"),
+    ).select(
+        F.col("life.slot").alias("opened_slot"), "life.transaction_index", "life.instruction_index",
+        "position", "whirlpool", "tick_lower", "tick_upper", "added", "removed", "closed_slot",
+    )
+
+
+def position_lifetimes(spark: SparkSession, root: str, program_id: str | None = None) -> DataFrame:
+    """Liquidity positions of the pool program from opening to closing, with the liquidity added and removed."""
+    rows = Tables(spark, root).pool_instructions
+    program_id = program_id or detect_program(rows, S.WHIRLPOOL_OTHER_INSTRUCTIONS) or S.WHIRLPOOL_PROGRAM
+    names = [n for steps in POSITION_STEPS.values() for n in steps]
+    return lifetimes(B.decode_instructions(rows, program_id, tuple(l for l in S.WHIRLPOOL_OTHER_INSTRUCTIONS if l.name in names)).rows)
+
+
 def decode_spl_instructions(spark: SparkSession, root: str, program_id: str | None = None) -> DataFrame:
     """The 25 token-program instructions, with amount and decimals as typed columns."""
     program_id = program_id or token_program(spark, root)

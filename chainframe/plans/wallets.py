@@ -1,4 +1,4 @@
-"""What wallets and tokens do: hourly activity, standing approvals, liquidity provided, and who funded whom."""
+"""What wallets and tokens do: hourly activity, standing approvals, liquidity provided, who funded whom, and lots spent."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from ..functions.hexcodec import ZERO_ADDRESS
 from ..layouts.evm import V3_BURN, V3_COLLECT, V3_MINT
 from ..operators.canonical import drop_void, once_per_log
 from ..operators.evm_decode import decode_logs
+from ..operators.lots import match_lots
 from ..operators.transfers import APPROVAL_TOPIC, decode_two_party, valid_two_party
 from ..session import fresh_dir
 from ..sources.tables import Tables
@@ -133,3 +134,9 @@ def funding_families(spark: SparkSession, root: str) -> DataFrame:
     parties = F.col("from_address") != F.col("to_address")
     moved = transfers_of(spark, root).where(parties & (F.col("amount") != "0") & (F.col("from_address") != ZERO_ADDRESS) & (F.col("to_address") != ZERO_ADDRESS))
     return families(spark, moved.select(F.struct("block_number", "log_index", "block_hash").alias("at"), "from_address", "to_address"))
+
+
+def spent_lots(spark: SparkSession, root: str) -> DataFrame:
+    """What each transfer out took from earlier receipts, oldest first: the basis for gains, taxes and holding times."""
+    place = [F.col(f"{side}.{c}").alias(f"{side}_{name}") for side in ("acquired", "spent") for c, name in (("block_number", "block"), ("log_index", "log_index"), ("block_time", "time"))]
+    return match_lots(transfers_of(spark, root, carry=("block_time",))).select("token_address", "address", *place, "amount")

@@ -43,6 +43,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("slot", L), ("transaction_index", I), ("instruction_index", I), ("program_id", S),
         ("accounts", T.ArrayType(S)), ("data", S),
     ),
+    "pool_instructions": _schema(
+        ("slot", L), ("transaction_index", I), ("instruction_index", I), ("program_id", S),
+        ("accounts", T.ArrayType(S)), ("data", S),
+    ),
     "sol_events": _schema(
         ("slot", L), ("transaction_index", I), ("log_index", I), ("program_id", S), ("msg", S),
     ),
