@@ -28,7 +28,9 @@ LONG = 200
 #: Words of more bytes than this are merged pair by pair from a heap: each step of a query reads the whole word.
 VERY_LONG = 2000
 #: Bytes of text, and words, that a task encodes at a time.
-SLICE, GROUP = 2 << 20, 20_000
+SLICE, GROUP = 4 << 20, 20_000
+#: Parts of texts that a task remembers, at some 250 bytes each.
+REMEMBERED = 600_000
 
 # A row is a token at the position of its last byte, with its right neighbour `nid` of `step` bytes.
 # `best` packs a word's lowest rank, its leftmost position and the neighbour's length in one integer.
@@ -182,7 +184,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def run(batches: Iterator[pa.RecordBatch], ranks: Broadcast = ranks) -> Iterator[pa.RecordBatch]:
-        encode_texts = TextEncoder(WordEncoder(ranks.value))
+        encode_texts = TextEncoder(WordEncoder(ranks.value), REMEMBERED)
         for batch in slices(batches, "text", SLICE):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encode_texts(batch.column("text"))], ["doc_id", "ids"])
 
