@@ -58,5 +58,37 @@ def test_every_long_run_is_found(spark):
                 seen.add(tuple(lines[a:b]))
 
 
+def plain(rows, min_words):
+    """Texts left when each window of ``min_words`` is compared with all earlier ones, and its match with the first is followed both ways."""
+    texts = {i: [(at, x.strip(" ")) for at, x in enumerate(text.split("\n")) if x.split()] for i, text in sorted(rows)}
+    first, gone = {}, {i: set() for i in texts}
+    for i, lines in texts.items():
+        for a in range(len(lines)):
+            b = next((b for b in range(a + 1, len(lines) + 1) if sum(len(x.split()) for _, x in lines[a:b]) >= min_words), None)
+            if b is None:
+                break
+            j, c = first.setdefault(tuple(x for _, x in lines[a:b]), (i, a))
+            if (j, c) == (i, a):
+                continue
+            source, apart = texts[j], a - c
+            while a > max(apart, 0) and lines[a - 1][1] == source[a - 1 - apart][1]:
+                a -= 1
+            while b < len(lines) and b - apart < len(source) and lines[b][1] == source[b - apart][1]:
+                b += 1
+            gone[i].update(at for at, _ in lines[a:b])
+    return [(i, "\n".join(x for at, x in enumerate(text.split("\n")) if at not in gone[i])) for i, text in sorted(rows)]
+
+
+def test_dropped_and_kept_lines_match_a_plain_version(spark):
+    """Few different lines, so that passages overlap, repeat within a text, and share their first lines but not their neighbours."""
+    rng = random.Random(11)
+    pool = [line(i, rng.randrange(1, 9)) for i in range(25)] + ["", "  "]
+    passages = [[rng.choice(pool) for _ in range(rng.randrange(2, 9))] for _ in range(12)]
+    rows = [(i, "\n".join(x for _ in range(rng.randrange(1, 6)) for x in (rng.choice(passages) if rng.random() < 0.6 else rng.choices(pool, k=3)))) for i in range(150)]
+    expected = plain(rows, 12)
+    assert 20 < sum(a != b for a, b in zip(rows, expected)) < 150
+    assert result(spark, rows, min_words=12) == expected
+
+
 def test_empty_table(spark):
     assert result(spark, []) == []
