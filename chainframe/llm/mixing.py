@@ -96,5 +96,5 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total: float = 1.
     key = sample_key(text_quality(), seed)
     sized = written(docs.select("source", n_words().alias("size"), key.alias("key")), "sizes")
     plan = plan_mix(sized, weights, total, most).select(F.col("source").alias("_source"), "passes", "last_key", "first_key")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", key.alias("key")).join(plan, F.expr("source <=> _source"))
+    rows = docs.select(F.struct("*").alias("row"), "source", key.alias("key")).join(plan, F.expr("source <=> _source"))
     return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")

@@ -55,7 +55,9 @@ class NeighbourVote:
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """The weighted share of label 1 among each row's nearest neighbours."""
+        """The weighted share of label 1 among each row's nearest neighbours; 0.5 where there are none."""
+        if not len(self.labels):
+            return np.full(len(rows), 0.5)
         near = self.latent(rows) @ self.vectors.T
         k = min(self.neighbours, near.shape[1])
         best = np.argpartition(near, -k, axis=1)[:, -k:]
@@ -66,7 +68,8 @@ class NeighbourVote:
 def train(docs: DataFrame, labels: DataFrame, most: int = 6000, dimensions: int = 40) -> NeighbourVote:
     """Learns from at most ``most`` documents with a label (``doc_id``, ``quality`` 0 or 1).
 
-    The same labels are chosen at each run, by a hash.  Null labels, ids and texts aren't used.
+    The same labels are chosen at each run, by a hash.  Null labels, ids and texts aren't used.  Where no document has a
+    label, every text scores 0.5.
     """
     some = labels.select("doc_id", "quality").where("quality is not null and doc_id is not null").dropDuplicates(["doc_id"])
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -78,7 +81,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000, dimensions: int
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(some), "doc_id").select("quality", "text")
     table = rows.mapInPandas(run, "quality int, terms binary").toPandas()
     if table.empty:
-        raise ValueError("no document has a label")
+        return NeighbourVote(np.zeros(0), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
     x = np.stack([np.frombuffer(t, np.float16) for t in table["terms"]]).astype(np.float32)
     mean = x.mean(0)
     _, axes = np.linalg.eigh((x - mean).T @ (x - mean))  # the right singular vectors, the largest last
@@ -90,15 +93,19 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000, dimensions: int
 def score(docs: DataFrame, model: NeighbourVote) -> DataFrame:
     """``docs`` with ``score``: 0 to 1, higher where label 1 is likelier.  Null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in docs.schema if f.name != "score"]
+    kept = [f for f in docs.schema if f.name.lower() != "score"]
+
+    names = [f.name for f in kept]
 
     def run(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            frame.columns = names
             blocks = [np.stack([terms(t or "") for t in frame["text"][at : at + 256]]) for at in range(0, len(frame), 256)]
             yield frame.assign(score=np.concatenate([shared.value.scores(b) for b in blocks]) if blocks else [])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["score double"])
-    return docs.select(*[f.name for f in kept]).mapInPandas(run, schema)
+    # mapInPandas takes no column names with dots, so columns go in by place.
+    return docs.drop("score").toDF(*[f"c{i}" for i in range(len(kept))]).mapInPandas(run, schema)
 
 
 def score_texts(docs: DataFrame, model: NeighbourVote) -> DataFrame:
