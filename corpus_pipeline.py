@@ -31,10 +31,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies: that with the smallest id, of equal ids any one; rows without an id come last."""
     # Ids may be missing or repeated, so rows get a key of their own, written so that it stays the same.
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    copies = simhash.near_groups(rows.select(key.alias("doc_id"), "text")).where("doc_id._row <> component_id._row").select("doc_id._row")
-    return rows.join(written(copies, "near-copies"), "_row", "left_anti").select(docs.columns)
+    rows = written(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "key")
+    copies = simhash.near_groups(rows.select(key.alias("doc_id"), "row.text")).where("doc_id.key <> component_id.key").select("doc_id.key")
+    return rows.join(written(copies, "near-copies"), "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
