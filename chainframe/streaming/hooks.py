@@ -111,11 +111,11 @@ def _activity(state: dict | None, rows: pd.DataFrame) -> list[tuple[int, dict]]:
     return out
 
 
-def token_activity_fold(spark: SparkSession, feed: str, out: str) -> DataFrame:
+def token_activity_fold(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Example fold: per token, transfer count, exact volume and last active block, kept across forks."""
     keys = ["token_address"]
     t = run_fold(spark, feed, out, _transfer_rows, keys, _activity,
-                 "n_transfers bigint, volume string, last_block bigint")
+                 "n_transfers bigint, volume string, last_block bigint", max_files_per_trigger)
     return read_fold(spark, t, keys)
 
 
@@ -123,7 +123,7 @@ def token_activity_fold(spark: SparkSession, feed: str, out: str) -> DataFrame:
 # Custom sink: user code gets each batch, and each fork first
 
 
-def transfers_with_fork_markers(spark: SparkSession, feed: str, out: str) -> DataFrame:
+def transfers_with_fork_markers(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Example sink: the user's batch callback appends decoded transfers and the fork
     callback appends the rollbacks it is handed; readers apply those rollbacks."""
     tables = J.Tables(out)
@@ -134,7 +134,7 @@ def transfers_with_fork_markers(spark: SparkSession, feed: str, out: str) -> Dat
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         FD.write_batch(_transfer_rows(batch), tables.rows, batch_id)
 
-    t = J.run_sink(spark, feed, out, on_batch, on_fork)
+    t = J.run_sink(spark, feed, out, on_batch, on_fork, max_files_per_trigger)
     rows = sinks.read_committed(spark.read.parquet(t.rows), J._progress(spark, t))
     forks = FD.read_table_or_empty(spark, t.forks, "stream_id string, seq bigint, safe_block bigint")
     return once_per_log(drop_void(rows, forks.drop("batch_id")))
