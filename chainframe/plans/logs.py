@@ -242,6 +242,7 @@ class RawExtract:
         write_batch(lacking, f"{self.folder}/blocks", run)
         rows.unpersist()
         lacking.unpersist()
+        self.spark.catalog.refreshByPath(self.folder)  # frames that a caller has cached see the new run
         return blocks, added
 
 

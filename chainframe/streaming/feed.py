@@ -78,14 +78,12 @@ def finalized_heads(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows into its own ``batch_id`` partition, replacing any earlier attempt."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write one batch's rows into its own ``batch_id`` partition, replacing any earlier attempt.
+
+    The partition's folder is the target, not the table's: Spark drops cached frames that read what a write
+    names, and a batch holds frames that read the tables it adds to.
+    """
+    df.drop("batch_id").write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

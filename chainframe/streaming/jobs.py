@@ -61,6 +61,7 @@ def follow(spark: SparkSession, feed: str, t: Tables, process, max_files_per_tri
             _write_progress(batch, t, batch_id)
         finally:
             batch.unpersist()
+            spark.catalog.refreshByPath(t.out)  # frames that a caller has cached see the new batch
 
     FD.run_to_end(FD.read_deliveries(spark, feed, max_files_per_trigger), each, t.checkpoint)
 

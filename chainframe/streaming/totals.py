@@ -45,11 +45,6 @@ def _folded(spark: SparkSession, t: J.Tables, batch_id: int) -> DataFrame:
     return FD.read_table_or_empty(spark, t.folded, FOLDED_SCHEMA).where(F.col("batch_id") < batch_id)
 
 
-def _as_sums(legs: DataFrame) -> DataFrame:
-    sent = F.col("leg") == 0
-    return legs.select(*L.KEY, *_PARTS, sent.cast("bigint").alias("sends"), F.when(sent, F.col("block_number")).alias("last_block"))
-
-
 def _added(rows: DataFrame) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in (*_PARTS, "sends")]
     return rows.groupBy(*L.KEY).agg(*sums, F.max("last_block").alias("last_block"))
@@ -59,12 +54,34 @@ def _amount() -> Column:
     return F.expr(wide.limbs_to_decimal_sql("array(" + ", ".join(f"coalesce({d}, 0L)" for d in _PARTS) + ")"))
 
 
+def _per_key(legs: DataFrame) -> DataFrame:
+    """One row per key of ``legs`` with ``done``, ``fresh`` and ``alive``: sums of all living legs, and as ``folding`` of those that are done."""
+    sent = F.col("alive") & (F.col("leg") == 0)
+
+    def sums(which: Column) -> list[Column]:
+        parts = [F.sum(F.when(which, F.col(d)).otherwise(0)).alias(d) for d in _PARTS]
+        return [*parts, F.count_if(which & sent).alias("sends"), F.max(F.when(which & sent, F.col("block_number"))).alias("last_block"), F.count_if(which).alias("legs")]
+
+    names = [*_PARTS, "sends", "last_block", "legs"]
+    flat = legs.groupBy(*L.KEY).agg(
+        F.max("fresh").alias("changed"), *sums(F.col("alive")),
+        *[c.alias(f"folding_{n}") for n, c in zip(names, sums(F.col("alive") & F.col("done")))],
+    )
+    return flat.select(*L.KEY, "changed", *names, F.struct(*[F.col(f"folding_{n}").alias(n) for n in names]).alias("folding"))
+
+
 def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
-    """Per batch: fold what is final by now, keep the rest, and write the totals of the keys that changed."""
+    """Per batch: fold what is final by now, keep the rest, and write the totals of the keys that changed.
+
+    The legs that count are held once and added up per key once; every table is written from these two frames.
+    """
+    stored = [*L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash", *_PARTS]
+    sums = [*L.KEY, *_PARTS, "sends", "last_block"]
 
     def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
         voids = void_lookup(FD.known_rollbacks(spark, feed))
-        if not rollbacks.isEmpty() and not drop_void(_folded(spark, t, batch_id), rollbacks, keep_flag=True).where("void").isEmpty():
+        forked = not rollbacks.isEmpty()
+        if forked and not drop_void(_folded(spark, t, batch_id), rollbacks, keep_flag=True).where("void").isEmpty():
             raise RuntimeError("a rollback reaches below the finalized block")
         final, pending = _state(spark, t, batch_id)
         transfers = decode_two_party(valid_two_party(logs)).select(
@@ -72,28 +89,33 @@ def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
         )
         transfers = once_per_log(drop_void(transfers, None, lookup=voids), [*LOG_IDENTITY, "stream_id"])
         transfers = transfers.join(_folded(spark, t, batch_id), BLOCK, "left_anti")
-        new = L.legs(transfers, extra=("stream_id", "seq", "block_hash")).select(
-            *L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash", *[F.col("delta_limbs")[j].alias(d) for j, d in enumerate(_PARTS)]
-        ).persist()
-        lost = pending.limit(0) if rollbacks.isEmpty() else drop_void(pending, rollbacks, keep_flag=True).where("void")
-        changed = new.select(*L.KEY).union(lost.select(*L.KEY)).distinct().persist()
+        new = L.legs(transfers, extra=("stream_id", "seq", "block_hash")).withColumns({d: F.col("delta_limbs")[j] for j, d in enumerate(_PARTS)})
+        held = drop_void(pending, None, lookup=voids).select(*stored, F.lit(False).alias("fresh"))
+        held = held.unionByName(new.select(*stored, F.lit(True).alias("fresh"))).persist()
 
-        held = drop_void(pending, None, lookup=voids).unionByName(new).persist()
         heads = F.broadcast(FD.finalized_heads(spark, feed))  # one row per stream
         done = held.join(heads, "stream_id").where("block_number <= watermark")
         done = done.groupBy(*BLOCK).agg(F.min(F.struct("stream_id", "seq")).alias("by")).select(*BLOCK, "by.*").persist()
-        live = once_per_log(held, [*LOG_IDENTITY, "leg"])
-        folding = _as_sums(live.join(done, BLOCK, "left_semi"))
-        anew = batch_id % REWRITE == 0
         FD.write_batch(done, t.folded, batch_id)
-        FD.write_batch(_added(folding.unionByName(final) if anew else folding), t.final, batch_id)
-        FD.write_batch((held if anew else new).join(done, BLOCK, "left_anti"), t.pending, batch_id)
 
-        totals = changed.join(_added(final.unionByName(_as_sums(live)).join(changed, L.KEY, "left_semi")), L.KEY, "left").persist()
+        known = done.select(*BLOCK, F.lit(True).alias("done"))
+        legs = once_per_log(held, [*LOG_IDENTITY, "leg"]).join(known, BLOCK, "left").withColumns({"done": F.coalesce("done", F.lit(False)), "alive": F.lit(True)})
+        if forked:
+            lost = drop_void(pending, rollbacks, keep_flag=True).where("void").drop("void")
+            legs = legs.unionByName(lost.withColumns({"fresh": F.lit(True), "done": F.lit(False), "alive": F.lit(False)}))
+        keyed = _per_key(legs).persist()
+        anew = batch_id % REWRITE == 0
+        folding = keyed.where("folding.legs > 0").select(*L.KEY, "folding.*").select(*sums)
+        FD.write_batch(_added(folding.unionByName(final)) if anew else folding, t.final, batch_id)
+        FD.write_batch((held if anew else held.where("fresh")).select(*stored).join(done, BLOCK, "left_anti"), t.pending, batch_id)
+
+        changed = keyed.where("changed")
+        before = final.join(changed, L.KEY, "left_semi")
+        totals = changed.select(*L.KEY).join(_added(before.unionByName(changed.where("legs > 0").select(*sums))), L.KEY, "left").persist()
         gone = F.col("sends").isNull().alias("deleted")
         FD.write_batch(totals.select(*L.KEY, _amount().alias("balance"), gone), t.balances, batch_id)
         FD.write_batch(totals.select(*L.KEY, F.coalesce("sends", F.lit(0)).alias("send_count"), "last_block", gone), t.send_counts, batch_id)
-        for frame in (totals, done, held, changed, new):
+        for frame in (totals, keyed, done, held):
             frame.unpersist()
 
     return process

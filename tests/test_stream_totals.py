@@ -93,3 +93,17 @@ def test_every_job_starts_before_the_first_fork_and_takes_it_in(spark):
     assert results() == {"transfers": 2, "blocks": 2, "history": 3, "volume": ["110"], "fold": [2], "sink": 2, "balances": 2}
     roll_back(spark, feed, "s", 3, 100)
     assert results() == {"transfers": 1, "blocks": 2, "history": 1, "volume": ["100"], "fold": [1], "sink": 1, "balances": 1}
+
+
+def test_a_held_frame_keeps_its_rows_while_its_table_grows(spark):
+    table = fresh_dir(spark, "table")
+    totals.FD.write_batch(spark.range(3), table, 0)
+    held = spark.read.parquet(table).persist()
+    assert held.count() == 3
+    totals.FD.write_batch(spark.range(2), table, 1)
+    assert held.count() == 3
+    spark.catalog.refreshByPath(table)
+    assert held.count() == 5
+    totals.FD.write_batch(spark.range(1), table, 1)  # a batch that comes again replaces its rows
+    held.unpersist()
+    assert spark.read.parquet(table).count() == 4
