@@ -53,14 +53,14 @@ def _limb_sums(col: str = "delta_limbs", prefix: str = "_s") -> list:
     return wide.sum_limbs_aggs(col, prefix)
 
 
-def _render(prefix: str = "_s") -> F.Column:
-    return F.expr(wide.limbs_to_decimal_sql(wide.limbs_from_parts_sql(prefix)))
+def _render(df: DataFrame, out: str, prefix: str = "_s") -> DataFrame:
+    return wide.with_decimal_text(df, [f"{prefix}{j}" for j in range(N)], out)
 
 
 def balances(legs_df: DataFrame, keys: list[str] | None = None, out: str = "balance") -> DataFrame:
     """Exact sum of deltas per key (default token and address)."""
     keys = keys or KEY
-    return legs_df.groupBy(*keys).agg(*_limb_sums()).select(*keys, _render().alias(out))
+    return _render(legs_df.groupBy(*keys).agg(*_limb_sums()), out).select(*keys, out)
 
 
 def balance_limbs(legs_df: DataFrame, keys: list[str] | None = None, out: str = "limbs") -> DataFrame:
@@ -84,7 +84,9 @@ def block_deltas(legs_df: DataFrame) -> DataFrame:
     return balances(legs_df, KEY + ["block_number"], "delta")
 
 
-def balance_history(legs_df: DataFrame, bucket_blocks: int = 1000, tiebreak: tuple[str, ...] = ()) -> DataFrame:
+def balance_history(
+    legs_df: DataFrame, bucket_blocks: int = 1000, tiebreak: tuple[str, ...] = (), opening: DataFrame | None = None
+) -> DataFrame:
     """The running balance after every leg, in chain order, per token and address.
 
     A window partitioned by (token, address) alone would put a hot exchange
@@ -92,6 +94,8 @@ def balance_history(legs_df: DataFrame, bucket_blocks: int = 1000, tiebreak: tup
     (``block_number div bucket_blocks``), and each bucket adds the exclusive
     prefix of the totals of the key's earlier buckets.  The totals table has one
     row per key and bucket, so its own window stays small for any key.
+
+    ``opening`` has what keys held before their first leg here: limb sums ``_t0..`` per key, counted as an earlier bucket.
     """
     order = POSITION + list(tiebreak) + ["leg"]
     b = legs_df.withColumn("_bucket", F.expr(f"block_number div {bucket_blocks}"))
@@ -101,13 +105,15 @@ def balance_history(legs_df: DataFrame, bucket_blocks: int = 1000, tiebreak: tup
         *[F.sum(F.col("delta_limbs")[j]).over(inner).alias(f"_l{j}") for j in range(N)],
     )
     totals = b.groupBy(*KEY, "_bucket").agg(*_limb_sums("delta_limbs", "_t"))
+    if opening is not None:
+        totals = totals.unionByName(opening.withColumn("_bucket", F.lit(-1).cast("bigint")))
     before = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *KEY, "_bucket", *[F.coalesce(F.sum(f"_t{j}").over(before), F.lit(0).cast("bigint")).alias(f"_o{j}") for j in range(N)]
     )
     joined = local.join(offsets, KEY + ["_bucket"], "left")
-    total = "array(" + ", ".join(f"_l{j} + coalesce(_o{j}, 0L)" for j in range(N)) + ")"
-    return joined.select(*KEY, *order, F.expr(wide.limbs_to_decimal_sql(total)).alias("new_balance"))
+    total = [f"_l{j} + coalesce(_o{j}, 0L)" for j in range(N)]
+    return wide.with_decimal_text(joined, total, "new_balance").select(*KEY, *order, "new_balance")
 
 
 def block_sums(transfers: DataFrame) -> DataFrame:
@@ -125,6 +131,11 @@ def rolling_volume(transfers: DataFrame, lookback: int = 14400, report: DataFram
     frame lies within one (token, bucket) partition of at most two lookbacks of
     blocks, however busy the token.
     """
+    return _render(rolling_sums(transfers, lookback, report), "rolling_volume", "_v").select("token_address", "block_number", "rolling_volume")
+
+
+def rolling_sums(transfers: DataFrame, lookback: int = 14400, report: DataFrame | None = None) -> DataFrame:
+    """The rows of ``rolling_volume`` with their limb sums ``_v0..`` instead of text, for further arithmetic."""
     sums = block_sums(transfers).withColumn("_own", F.lit(True))
     if report is not None:
         zero = [F.lit(0).cast("bigint").alias(f"_s{j}") for j in range(N)]
@@ -143,7 +154,7 @@ def rolling_volume(transfers: DataFrame, lookback: int = 14400, report: DataFram
         "token_address", "block_number", "_keep",
         *[F.sum(f"_s{j}").over(w).alias(f"_v{j}") for j in range(N)],
     )
-    return framed.where("_keep").select("token_address", "block_number", _render("_v").alias("rolling_volume"))
+    return framed.where("_keep").drop("_keep")
 
 
 def touched_addresses(transfers: DataFrame, batch_blocks: int = 100) -> DataFrame:

@@ -14,6 +14,7 @@ from ..operators import sinks
 from ..operators.canonical import drop_void
 from ..operators.quantiles import median_value
 from ..operators.transfers import canonical_transfers, decode_two_party, valid_two_party
+from ..session import fresh_dir
 from ..sources.tables import Tables
 
 N = wide.N_LIMBS
@@ -98,17 +99,15 @@ def signed_balance_log(logs: DataFrame, rollbacks: DataFrame) -> DataFrame:
     flagged = drop_void(every, rollbacks, keep_flag=True)
     canon = canonical_transfers(logs, rollbacks, carry=())
     live = L.balance_history(L.legs(canon)).select(*cols)
-    void_legs = L.legs(flagged, extra=("stream_id", "seq", "void"))
     # Balances as seen on the delivering fork: all delivered legs in chain order.
-    fork_view = L.balance_history(void_legs, tiebreak=("seq",))
-    void_rows = (
-        fork_view.join(void_legs.where("void").select("token_address", "address", *L.POSITION, "seq", "leg", "stream_id"),
-                       ["token_address", "address", *L.POSITION, "seq", "leg"])
-    )
+    own = ("seq", "stream_id", "void")
+    fork_view = L.balance_history(L.legs(flagged, extra=own), tiebreak=own)
+    # Voided rows are few, but finding them takes every leg; written once, they serve all that follows.
+    path = fresh_dir(logs.sparkSession, "voided_balances")
+    fork_view.where("void").select(*cols, "stream_id", "seq").write.parquet(path)
+    void_rows = logs.sparkSession.read.parquet(path)
     plus = live.withColumn("sign", F.lit(1)).unionByName(void_rows.select(*cols).withColumn("sign", F.lit(1)))
-    minus = K.cancelling_rows(
-        void_rows.select(*cols, "stream_id", "seq"), rollbacks
-    ).select(*cols, "sign")
+    minus = K.cancelling_rows(void_rows, rollbacks).select(*cols, "sign")
     return plus.unionByName(minus)
 
 
