@@ -125,13 +125,15 @@ def volume_rows_per_delivery(logs: DataFrame, rollbacks: DataFrame, lookback: in
     """
     every = _delivered_transfers(logs)
     own = every.groupBy("token_address", "block_number", "stream_id", "seq").agg(*L._limb_sums("amount_limbs", "_o"))
+    # Every delivered transfer is added up once; the sums are read twice.
+    path = fresh_dir(logs.sparkSession, "delivered_sums")
+    own.write.parquet(path)
+    own = logs.sparkSession.read.parquet(path)
     prev_at = own.select("token_address", (F.col("block_number") - 1).alias("block_number")).distinct()
-    prev = L.rolling_volume(canonical_transfers(logs, rollbacks, carry=()), max(lookback - 1, 1), report=prev_at) if lookback > 1 else None
-    prev = prev.select("token_address", (F.col("block_number") + 1).alias("block_number"), F.col("rolling_volume").alias("_p"))
-    j = own.join(prev, ["token_address", "block_number"], "left").withColumn("_p", F.coalesce("_p", F.lit("0")))
-    total = wide.add_limbs_sql(wide.decimal_to_limbs_sql("_p"), wide.limbs_from_parts_sql("_o"))
-    return j.select(
-        "token_address", "block_number", F.expr(wide.limbs_to_decimal_sql(total)).alias("rolling_volume"),
+    prev = L.rolling_sums(canonical_transfers(logs, rollbacks, carry=()), lookback - 1, report=prev_at)
+    j = own.join(prev.withColumn("block_number", F.col("block_number") + 1), ["token_address", "block_number"], "left")
+    return wide.with_decimal_text(j, [f"coalesce(_v{i}, 0L) + _o{i}" for i in range(N)], "rolling_volume").select(
+        "token_address", "block_number", "rolling_volume",
         F.expr(f"block_number div {batch_blocks}").alias("batch_id"), "seq",
     )
 
