@@ -50,8 +50,8 @@ def _added(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*L.KEY).agg(*sums, F.max("last_block").alias("last_block"))
 
 
-def _amount() -> Column:
-    return F.expr(wide.limbs_to_decimal_sql("array(" + ", ".join(f"coalesce({d}, 0L)" for d in _PARTS) + ")"))
+def _with_amount(df: DataFrame, out: str) -> DataFrame:
+    return wide.with_decimal_text(df, [f"coalesce({d}, 0L)" for d in _PARTS], out)
 
 
 def _per_key(legs: DataFrame) -> DataFrame:
@@ -87,14 +87,14 @@ def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
         transfers = decode_two_party(valid_two_party(logs)).select(
             "stream_id", "seq", *BLOCK, "transaction_index", "log_index", "token_address", "from_address", "to_address", "amount_limbs"
         )
-        transfers = once_per_log(drop_void(transfers, None, lookup=voids), [*LOG_IDENTITY, "stream_id"])
-        transfers = transfers.join(_folded(spark, t, batch_id), BLOCK, "left_anti")
+        transfers = drop_void(transfers, None, lookup=voids).join(_folded(spark, t, batch_id), BLOCK, "left_anti")
         new = L.legs(transfers, extra=("stream_id", "seq", "block_hash")).withColumns({d: F.col("delta_limbs")[j] for j, d in enumerate(_PARTS)})
         held = drop_void(pending, None, lookup=voids).select(*stored, F.lit(False).alias("fresh"))
         held = held.unionByName(new.select(*stored, F.lit(True).alias("fresh"))).persist()
 
         heads = F.broadcast(FD.finalized_heads(spark, feed))  # one row per stream
         done = held.join(heads, "stream_id").where("block_number <= watermark")
+        done = done.groupBy(*BLOCK, "stream_id").agg(F.min("seq").alias("seq"))  # a few rows per block are left to compare
         done = done.groupBy(*BLOCK).agg(F.min(F.struct("stream_id", "seq")).alias("by")).select(*BLOCK, "by.*").persist()
         FD.write_batch(done, t.folded, batch_id)
 
@@ -113,7 +113,7 @@ def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
         before = final.join(changed, L.KEY, "left_semi")
         totals = changed.select(*L.KEY).join(_added(before.unionByName(changed.where("legs > 0").select(*sums))), L.KEY, "left").persist()
         gone = F.col("sends").isNull().alias("deleted")
-        FD.write_batch(totals.select(*L.KEY, _amount().alias("balance"), gone), t.balances, batch_id)
+        FD.write_batch(_with_amount(totals, "balance").select(*L.KEY, "balance", gone), t.balances, batch_id)
         FD.write_batch(totals.select(*L.KEY, F.coalesce("sends", F.lit(0)).alias("send_count"), "last_block", gone), t.send_counts, batch_id)
         for frame in (totals, keyed, done, held):
             frame.unpersist()
@@ -139,8 +139,8 @@ def read_compact(spark: SparkSession, feed: str, t: J.Tables) -> DataFrame:
     last = J._progress(spark, t).agg(F.max("batch_id")).first()[0]
     final, pending = _state(spark, t, -1 if last is None else last + 1)
     pending = once_per_log(drop_void(pending, FD.known_rollbacks(spark, feed)), [*LOG_IDENTITY, "leg"])
-    settled = _added(final).select(*L.KEY, _amount().alias("finalized_balance"))
+    settled = _with_amount(_added(final), "finalized_balance").select(*L.KEY, "finalized_balance")
     sums = [F.sum(d).alias(d) for d in _PARTS]
     open_ = pending.groupBy(*L.KEY).agg(*sums, F.count_distinct("block_number").alias("pending_blocks"))
-    both = settled.join(open_.select(*L.KEY, _amount().alias("pending_change"), "pending_blocks"), L.KEY, "full")
+    both = settled.join(_with_amount(open_, "pending_change").select(*L.KEY, "pending_change", "pending_blocks"), L.KEY, "full")
     return both.na.fill("0", ["finalized_balance", "pending_change"]).na.fill(0, ["pending_blocks"]).select(*L.KEY, "finalized_balance", "pending_change", "pending_blocks")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainframe.session import fresh_dir
-from chainframe.streaming import hooks, jobs
+from chainframe.streaming import hooks, jobs, totals
 from tests.test_ledger_cases import NAMES, TOKEN, A, B, C, Z, logs_of
 
 OTHER = "0x" + "88" * 20
@@ -52,6 +52,16 @@ def test_balances_follow_the_chain_not_the_order_of_arrival(spark, feed):
     assert {NAMES[r.address] for r in written.where(F.col("batch_id") == last).collect()} == {"A", "B", "C"}  # the keys of the voided block
 
 
+def test_a_block_delivered_again_outlives_the_rollback_of_its_first_delivery(spark):
+    path, out = fresh_dir(spark, "feed"), fresh_dir(spark, "totals")
+    rows = [delivery(spark, "s", 1, 100, (Z, A, 100)), delivery(spark, "s", 2, 104, (A, B, 20)), delivery(spark, "s", 5, 104, (A, B, 20))]
+    rows[0].union(rows[1]).union(rows[2]).coalesce(1).write.parquet(f"{path}/logs")
+    totals.run_totals(spark, path, out)
+    roll_back(spark, path)  # delivery 4 voids the first of both
+    balances = totals.read_latest(spark, totals.run_totals(spark, path, out), "balances").collect()
+    assert sorted((NAMES[r.address], r.balance) for r in balances) == [("A", "80"), ("B", "20")]
+
+
 def test_volumes_count_each_surviving_transfer_once(spark, feed):
     out = fresh_dir(spark, "volume")
 
