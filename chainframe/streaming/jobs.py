@@ -215,7 +215,7 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
             "stream_id", "seq", "block_number", "block_hash", "transaction_index", "log_index",
             "token_address", "from_address", "to_address", "amount_limbs",
         )
-        transfers = once_per_log(drop_void(transfers, rb, lookup=voids), [*LOG_IDENTITY, "stream_id"])
+        transfers = drop_void(transfers, rb, lookup=voids)
         new = L.legs(transfers, require_tx_index=history, extra=("stream_id", "seq", "block_hash")).select(
             *spot, "stream_id", "seq", "block_hash", *[F.col("delta_limbs")[j].alias(f"d{j}") for j in range(N)]
         ).persist()
@@ -228,11 +228,9 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
         live = drop_void(stored, rb, lookup=voids).unionByName(new).join(changed, L.KEY)
         live = once_per_log(live, [*LOG_IDENTITY, "leg"]).persist()
         if history:
-            opening = live.where("block_number < from_block").groupBy(*L.KEY).agg(*[F.sum(f"d{j}").alias(f"o{j}") for j in range(N)])
+            opening = live.where("block_number < from_block").groupBy(*L.KEY).agg(*[F.sum(f"d{j}").alias(f"_t{j}") for j in range(N)])
             later = live.where("block_number >= from_block").withColumn("delta_limbs", F.expr(_limbs("d")))
-            rows = L.balance_history(later, bucket_blocks).withColumn("_nb", F.expr(wide.decimal_to_limbs_sql("new_balance")))
-            total = "array(" + ", ".join(f"_nb[{j}] + coalesce(o{j}, 0L)" for j in range(N)) + ")"
-            rows = rows.join(opening, L.KEY, "left").select(*spot, F.expr(wide.limbs_to_decimal_sql(total)).alias("new_balance"))
+            rows = L.balance_history(later, bucket_blocks, opening=opening).select(*spot, "new_balance")
             # A leg that is gone gets a row without a balance.
             gone = lost.select(*spot).distinct().join(later, spot, "left_anti").withColumn("new_balance", F.lit(None).cast("string"))
             FD.write_batch(rows.unionByName(gone), t.history, batch_id)
@@ -242,9 +240,10 @@ def ledger_batch(spark: SparkSession, feed: str, t: Tables, bucket_blocks: int =
             F.count(F.when(F.col("leg") == 0, 1)).alias("send_count"),
             F.max(F.when(F.col("leg") == 0, F.col("block_number"))).alias("last_block"),
         )
-        totals = changed.join(sums, L.KEY, "left").select(
+        # A key without legs has no sums, and so no balance.
+        totals = wide.with_decimal_text(changed.join(sums, L.KEY, "left"), [f"s{j}" for j in range(N)], "balance").select(
             *L.KEY,
-            F.when(F.col("s0").isNotNull(), F.expr(wide.limbs_to_decimal_sql(_limbs("s")))).alias("balance"),
+            "balance",
             F.coalesce("send_count", F.lit(0).cast("bigint")).alias("send_count"),
             "last_block",
             F.col("s0").isNull().alias("deleted"),
