@@ -86,6 +86,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.drop("batch_id").write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
+def write_and_read(df: DataFrame, path: str, batch_id: int = 0) -> DataFrame:
+    """Write rows as ``write_batch`` does and return them as read from there: plans that use them no longer hold how they were made."""
+    write_batch(df, path, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A sink table, or an empty frame of its schema before the first batch."""
     try:

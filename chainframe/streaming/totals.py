@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import wide
+from ..functions.hexcodec import ZERO_ADDRESS
 from ..operators import ledger as L
 from ..operators import sinks
 from ..operators.canonical import LOG_IDENTITY, drop_void, once_per_log, void_lookup
@@ -24,6 +25,7 @@ from . import jobs as J
 REWRITE = 8
 BLOCK = ["block_number", "block_hash"]
 _PARTS = [f"d{j}" for j in range(wide.N_LIMBS)]
+_LEG = [*L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash"]
 FINAL_SCHEMA = "token_address string, address string, " + ", ".join(f"{d} bigint" for d in _PARTS) + ", sends bigint, last_block bigint"
 FOLDED_SCHEMA = "block_number bigint, block_hash string, stream_id string, seq bigint"
 
@@ -54,68 +56,70 @@ def _with_amount(df: DataFrame, out: str) -> DataFrame:
     return wide.with_decimal_text(df, [f"coalesce({d}, 0L)" for d in _PARTS], out)
 
 
-def _per_key(legs: DataFrame) -> DataFrame:
-    """One row per key of ``legs`` with ``done``, ``fresh`` and ``alive``: sums of all living legs, and as ``folding`` of those that are done."""
-    sent = F.col("alive") & (F.col("leg") == 0)
+def _new_legs(transfers: DataFrame) -> DataFrame:
+    """Both sides of each transfer, with signed limbs in columns of their own."""
+    sides = F.inline(F.expr("array(struct(0 as leg, from_address as address, -1L as sign), struct(1 as leg, to_address as address, 1L as sign))"))
+    legs = transfers.select("*", sides).where(F.col("address") != ZERO_ADDRESS)
+    return legs.select(*_LEG, *[(F.col("amount_limbs")[j] * F.col("sign")).alias(d) for j, d in enumerate(_PARTS)])
 
-    def sums(which: Column) -> list[Column]:
-        parts = [F.sum(F.when(which, F.col(d)).otherwise(0)).alias(d) for d in _PARTS]
-        return [*parts, F.count_if(which & sent).alias("sends"), F.max(F.when(which & sent, F.col("block_number"))).alias("last_block"), F.count_if(which).alias("legs")]
 
-    names = [*_PARTS, "sends", "last_block", "legs"]
-    flat = legs.groupBy(*L.KEY).agg(
-        F.max("fresh").alias("changed"), *sums(F.col("alive")),
-        *[c.alias(f"folding_{n}") for n, c in zip(names, sums(F.col("alive") & F.col("done")))],
-    )
-    return flat.select(*L.KEY, "changed", *names, F.struct(*[F.col(f"folding_{n}").alias(n) for n in names]).alias("folding"))
+def _per_key(rows: DataFrame) -> DataFrame:
+    """One row per key: whether it changed, the sums of its rows that count, and as ``final_...`` of those that are final."""
+    def sums(which: Column, prefix: str = "") -> list[Column]:
+        added = [F.sum(F.when(which, F.col(c)).otherwise(0)).alias(prefix + c) for c in (*_PARTS, "sends")]
+        return [*added, F.max(F.when(which, F.col("last_block"))).alias(f"{prefix}last_block"), F.count_if(which).alias(f"{prefix}rows")]
+
+    return rows.groupBy(*L.KEY).agg(F.max("changed").alias("changed"), *sums(F.col("counts")), *sums(F.col("final"), "final_"))
 
 
 def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
     """Per batch: fold what is final by now, keep the rest, and write the totals of the keys that changed.
 
-    The legs that count are held once and added up per key once; every table is written from these two frames.
+    The batch's legs are written to a table of their own first and read back from there, so that decoding isn't planned again for
+    each of the tables.  What a key holds, and what of it is final, is then added up once.
     """
-    stored = [*L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash", *_PARTS]
-    sums = [*L.KEY, *_PARTS, "sends", "last_block"]
+    stored = [*_LEG, *_PARTS]
+    sums = [*_PARTS, "sends", "last_block"]
 
     def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
         voids = void_lookup(FD.known_rollbacks(spark, feed))
-        forked = not rollbacks.isEmpty()
-        if forked and not drop_void(_folded(spark, t, batch_id), rollbacks, keep_flag=True).where("void").isEmpty():
+        forks = None if rollbacks.isEmpty() else void_lookup(rollbacks)
+        if forks and not drop_void(_folded(spark, t, batch_id), None, keep_flag=True, lookup=forks).where("void").isEmpty():
             raise RuntimeError("a rollback reaches below the finalized block")
         final, pending = _state(spark, t, batch_id)
         transfers = decode_two_party(valid_two_party(logs)).select(
             "stream_id", "seq", *BLOCK, "transaction_index", "log_index", "token_address", "from_address", "to_address", "amount_limbs"
         )
         transfers = drop_void(transfers, None, lookup=voids).join(_folded(spark, t, batch_id), BLOCK, "left_anti")
-        new = L.legs(transfers, extra=("stream_id", "seq", "block_hash")).withColumns({d: F.col("delta_limbs")[j] for j, d in enumerate(_PARTS)})
+        new = FD.write_and_read(_new_legs(transfers), t.new)
         held = drop_void(pending, None, lookup=voids).select(*stored, F.lit(False).alias("fresh"))
         held = held.unionByName(new.select(*stored, F.lit(True).alias("fresh"))).persist()
 
         heads = F.broadcast(FD.finalized_heads(spark, feed))  # one row per stream
         done = held.join(heads, "stream_id").where("block_number <= watermark")
         done = done.groupBy(*BLOCK, "stream_id").agg(F.min("seq").alias("seq"))  # a few rows per block are left to compare
-        done = done.groupBy(*BLOCK).agg(F.min(F.struct("stream_id", "seq")).alias("by")).select(*BLOCK, "by.*").persist()
-        FD.write_batch(done, t.folded, batch_id)
-
-        known = done.select(*BLOCK, F.lit(True).alias("done"))
-        legs = once_per_log(held, [*LOG_IDENTITY, "leg"]).join(known, BLOCK, "left").withColumns({"done": F.coalesce("done", F.lit(False)), "alive": F.lit(True)})
-        if forked:
-            lost = drop_void(pending, rollbacks, keep_flag=True).where("void").drop("void")
-            legs = legs.unionByName(lost.withColumns({"fresh": F.lit(True), "done": F.lit(False), "alive": F.lit(False)}))
-        keyed = _per_key(legs).persist()
+        done = done.groupBy(*BLOCK).agg(F.min(F.struct("stream_id", "seq")).alias("by")).select(*BLOCK, "by.*")
+        done = FD.write_and_read(done, t.folded, batch_id)
+
         anew = batch_id % REWRITE == 0
-        folding = keyed.where("folding.legs > 0").select(*L.KEY, "folding.*").select(*sums)
-        FD.write_batch(_added(folding.unionByName(final)) if anew else folding, t.final, batch_id)
-        FD.write_batch((held if anew else held.where("fresh")).select(*stored).join(done, BLOCK, "left_anti"), t.pending, batch_id)
-
-        changed = keyed.where("changed")
-        before = final.join(changed, L.KEY, "left_semi")
-        totals = changed.select(*L.KEY).join(_added(before.unionByName(changed.where("legs > 0").select(*sums))), L.KEY, "left").persist()
-        gone = F.col("sends").isNull().alias("deleted")
-        FD.write_batch(_with_amount(totals, "balance").select(*L.KEY, "balance", gone), t.balances, batch_id)
-        FD.write_batch(totals.select(*L.KEY, F.coalesce("sends", F.lit(0)).alias("send_count"), "last_block", gone), t.send_counts, batch_id)
-        for frame in (totals, keyed, done, held):
+        sent = F.col("leg") == 0
+        legs = once_per_log(held, [*LOG_IDENTITY, "leg"]).join(done.select(*BLOCK, F.lit(True).alias("done")), BLOCK, "left")
+        rows = legs.select(
+            *L.KEY, *_PARTS, sent.cast("bigint").alias("sends"), F.when(sent, F.col("block_number")).alias("last_block"),
+            F.col("fresh").alias("changed"), F.lit(True).alias("counts"), F.coalesce("done", F.lit(False)).alias("final"),
+        ).unionByName(final.select(*L.KEY, *sums, F.lit(False).alias("changed"), F.lit(True).alias("counts"), F.lit(anew).alias("final")))
+        if forks:
+            lost = drop_void(pending, None, keep_flag=True, lookup=forks).where("void")
+            gone = {"changed": F.lit(True), "counts": F.lit(False), "final": F.lit(False)}
+            rows = rows.unionByName(lost.select(*L.KEY).distinct().withColumns(gone), allowMissingColumns=True)
+        keyed = _per_key(rows).where("changed or final_rows > 0").persist()
+        FD.write_batch(keyed.where("final_rows > 0").select(*L.KEY, *[F.col(f"final_{c}").alias(c) for c in sums]), t.final, batch_id)
+        FD.write_batch((held if anew else new).select(*stored).join(done, BLOCK, "left_anti"), t.pending, batch_id)
+
+        totals = keyed.where("changed").withColumn("deleted", F.col("rows") == 0)
+        FD.write_batch(_with_amount(totals, "balance").select(*L.KEY, "balance", "deleted"), t.balances, batch_id)
+        FD.write_batch(totals.select(*L.KEY, F.col("sends").alias("send_count"), "last_block", "deleted"), t.send_counts, batch_id)
+        for frame in (keyed, held):
             frame.unpersist()
 
     return process

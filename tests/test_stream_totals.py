@@ -107,3 +107,12 @@ def test_a_held_frame_keeps_its_rows_while_its_table_grows(spark):
     totals.FD.write_batch(spark.range(1), table, 1)  # a batch that comes again replaces its rows
     held.unpersist()
     assert spark.read.parquet(table).count() == 4
+
+
+def test_rows_read_back_hold_only_their_table(spark):
+    table = fresh_dir(spark, "table")
+    made = spark.range(6).groupBy((F.col("id") % 3).alias("third")).count()
+    back = totals.FD.write_and_read(made, table, 2)
+    assert sorted(map(tuple, back.collect())) == [(0, 2), (1, 2), (2, 2)]
+    assert back.columns == made.columns and all("/batch_id=2/" in f for f in back.inputFiles())
+    assert not totals.FD.write_and_read(made.limit(0), table, 2).count()  # a batch that comes again replaces its rows
