@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sinks
-from ..operators.canonical import LOG_IDENTITY, drop_void, once_per_log
+from ..operators.canonical import LOG_IDENTITY, drop_void, once_per_log, void_lookup
 from ..operators.transfers import decode_two_party, valid_two_party
 from . import feed as FD
 from . import jobs as J
@@ -56,32 +56,32 @@ def run_fold(
     def apply(key, rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
         opening = start.iloc[0]
         state = None if opening["deleted"] else {c: opening[c] for c in state_cols}
-        found = dict(fold(state, rows.sort_values(POSITION))) if len(rows) else {}
+        found = dict(fold(state, rows.sort_values(POSITION) if len(rows) > 1 else rows)) if len(rows) else {}
         # The state at the first changed block replaces older snapshots, also when that block has no row left.
         found = {int(opening["from_block"]): state} | found
-        named = dict(zip(keys, key))
-        rows = [{**named, "block_number": int(b), "deleted": st is None, **(st or {})} for b, st in found.items()]
-        return pd.DataFrame(rows, columns=snap_cols, dtype=object)  # keeps whole numbers beside missing ones
+        columns = {k: [v] * len(found) for k, v in zip(keys, key)} | {"block_number": [int(b) for b in found], "deleted": [st is None for st in found.values()]}
+        columns |= {c: [(st or {}).get(c) for st in found.values()] for c in state_cols}
+        return pd.DataFrame(columns, columns=snap_cols, dtype=object)  # keeps whole numbers beside missing ones
 
     def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
-        rb = FD.known_rollbacks(spark, feed).persist()
-        new = once_per_log(drop_void(rows_of(logs), rb), [*LOG_IDENTITY, "stream_id"]).persist()
-        FD.write_batch(new, t.rows, batch_id)
-        progress = J._progress(spark, t)
+        voids = void_lookup(FD.known_rollbacks(spark, feed))
+        new = once_per_log(drop_void(rows_of(logs), None, lookup=voids), [*LOG_IDENTITY, "stream_id"])
+        new = FD.write_and_read(new, t.rows, batch_id)
+        # All earlier batches are recorded by now.
         stored = FD.read_table_or_empty(spark, t.rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.schema))
-        stored = sinks.read_committed(stored.where(F.col("batch_id") < batch_id), progress).select(*new.columns)
-        lost = drop_void(stored, rollbacks, keep_flag=True).where("void")
-        changed = new.select(*keys, "block_number").unionByName(lost.select(*keys, "block_number"))
+        stored = stored.where(F.col("batch_id") < batch_id).select(*new.columns)
+        changed = new.select(*keys, "block_number")
+        if not rollbacks.isEmpty():
+            changed = changed.unionByName(drop_void(stored, rollbacks, keep_flag=True).where("void").select(*keys, "block_number"))
         changed = changed.groupBy(*keys).agg(F.min("block_number").alias("from_block")).persist()
-        rows = drop_void(stored, rb).unionByName(new).join(changed, keys).where("block_number >= from_block").drop("from_block")
+        rows = drop_void(stored, None, lookup=voids).unionByName(new).join(changed, keys).where("block_number >= from_block").drop("from_block")
         snaps = FD.read_table_or_empty(spark, t.snapshots, snap_schema).where(F.col("batch_id") < batch_id)
-        before = sinks.read_committed(snaps, progress).join(changed, keys).where("block_number < from_block").drop("from_block")
+        before = snaps.join(changed, keys).where("block_number < from_block").drop("from_block")
         start = changed.join(sinks.latest_by_key(before, keys, ["batch_id", "block_number"]), keys, "left")
         start = start.withColumn("deleted", F.coalesce("deleted", F.lit(True)))
         result = once_per_log(rows).groupBy(*keys).cogroup(start.groupBy(*keys)).applyInPandas(apply, snap_schema)
         FD.write_batch(result, t.snapshots, batch_id)
-        for held in (changed, new, rb):
-            held.unpersist()
+        changed.unpersist()
 
     J.follow(spark, feed, t, process, max_files_per_trigger)
     return t
@@ -103,12 +103,12 @@ def _transfer_rows(batch: DataFrame) -> DataFrame:
 def _activity(state: dict | None, rows: pd.DataFrame) -> list[tuple[int, dict]]:
     n = int(state["n_transfers"]) if state else 0
     vol = int(state["volume"]) if state else 0
-    out = []
-    for block, g in rows.groupby("block_number", sort=True):
-        n += len(g)
-        vol += sum(int(a) for a in g["amount"])
-        out.append((block, {"n_transfers": n, "volume": str(vol), "last_block": int(block)}))
-    return out
+    out = {}
+    for block, amount in zip(rows["block_number"].tolist(), rows["amount"]):
+        n += 1
+        vol += int(amount)
+        out[block] = (n, vol)
+    return [(block, {"n_transfers": n, "volume": str(vol), "last_block": block}) for block, (n, vol) in out.items()]
 
 
 def token_activity_fold(spark: SparkSession, feed: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
