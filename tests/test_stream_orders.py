@@ -4,7 +4,10 @@ Two streams deliver alternately, a delivery comes again in a later file, one tok
 block that is rolled back, and that rollback is the last thing to land, after the jobs have run once.
 """
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainframe.session import fresh_dir
@@ -75,6 +78,22 @@ def test_volumes_count_each_surviving_transfer_once(spark, feed):
     assert volumes() == [*kept, (TOKEN, 52, 104, "115")]
 
 
+def test_stored_volumes_grow_with_the_transfers(spark):
+    path, out = fresh_dir(spark, "feed"), fresh_dir(spark, "volume")
+    first = delivery(spark, "s", 1, 100, (Z, A, 5)).union(delivery(spark, "s", 1, 100, (Z, A, 7), token=OTHER).withColumn("log_index", F.lit(7)))
+    first.coalesce(1).write.parquet(f"{path}/logs")
+    busy = [delivery(spark, "s", n, 100 + 3 * n, (Z, A, 1)) for n in range(2, 22)]
+    reduce(DataFrame.union, busy).coalesce(1).write.mode("append").parquet(f"{path}/logs")
+    rows = jobs.stream_rolling_volume(spark, path, out, lookback=12, batch_blocks=2).collect()
+    found = {(r.token_address, r.block_number): r.rolling_volume for r in rows}
+    heads = [100, *range(106, 164, 3)]
+    assert len(rows) == len(found) == 2 * len(heads)  # both tokens, also where one has no transfer
+    assert all(found[OTHER, b] == ("7" if b < 112 else "0") for b in heads)
+    assert [found[TOKEN, b] for b in heads[:6]] == ["5", "6", "7", "3", "4", "4"]
+    # The quiet token is written once and when its transfer leaves the window, not for each block batch.
+    assert spark.read.parquet(f"{out}/volume").where(F.col("token_address") == OTHER).count() == 2
+
+
 def test_folded_state_survives_late_rows_and_forks(spark, feed):
     out = fresh_dir(spark, "fold")
 
