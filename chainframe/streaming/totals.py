@@ -1,8 +1,8 @@
 """Account totals over a stream, with state that doesn't grow with the chain's history.
 
-Legs of finalized blocks can't be undone, so they are folded into one row per key; only legs above finality are
+Transfers of finalized blocks can't be undone, so they are folded into one row per key; only transfers above finality are
 kept by themselves.  Each batch appends what it adds to both tables, and every REWRITE-th batch writes them anew, which drops
-the folded legs.  A batch therefore reads one row per key and the legs above finality, however long the stream has run.
+the folded ones.  A batch therefore reads one row per key and the transfers above finality, however long the stream has run.
 
 Finality is taken up with the next batch.  A block version's logs land in one file; copies of a folded block are ignored.
 """
@@ -16,7 +16,7 @@ from ..functions import wide
 from ..functions.hexcodec import ZERO_ADDRESS
 from ..operators import ledger as L
 from ..operators import sinks
-from ..operators.canonical import LOG_IDENTITY, drop_void, once_per_log, void_lookup
+from ..operators.canonical import drop_void, once_per_log, void_lookup
 from ..operators.transfers import decode_two_party, valid_two_party
 from . import feed as FD
 from . import jobs as J
@@ -25,8 +25,12 @@ from . import jobs as J
 REWRITE = 8
 BLOCK = ["block_number", "block_hash"]
 _PARTS = [f"d{j}" for j in range(wide.N_LIMBS)]
-_LEG = [*L.KEY, *L.POSITION, "leg", "stream_id", "seq", "block_hash"]
+_TRANSFER = ["stream_id", "seq", *BLOCK, "log_index", "token_address", "from_address", "to_address"]
 FINAL_SCHEMA = "token_address string, address string, " + ", ".join(f"{d} bigint" for d in _PARTS) + ", sends bigint, last_block bigint"
+PENDING_SCHEMA = (
+    "stream_id string, seq bigint, block_number bigint, block_hash string, log_index int, token_address string, from_address string, "
+    "to_address string, " + ", ".join(f"{d} bigint" for d in _PARTS)
+)
 FOLDED_SCHEMA = "block_number bigint, block_hash string, stream_id string, seq bigint"
 
 
@@ -37,9 +41,9 @@ def _current(table: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _state(spark: SparkSession, t: J.Tables, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Sums of folded legs, and the legs above finality with the copies that several streams delivered."""
+    """Sums of folded transfers, and the transfers above finality with the copies that several streams delivered."""
     final = _current(FD.read_table_or_empty(spark, t.final, FINAL_SCHEMA), batch_id)
-    pending = _current(FD.read_table_or_empty(spark, t.pending, J.LEG_SCHEMA), batch_id)
+    pending = _current(FD.read_table_or_empty(spark, t.pending, PENDING_SCHEMA), batch_id)
     return final, pending.join(_folded(spark, t, batch_id), BLOCK, "left_anti")
 
 
@@ -56,11 +60,11 @@ def _with_amount(df: DataFrame, out: str) -> DataFrame:
     return wide.with_decimal_text(df, [f"coalesce({d}, 0L)" for d in _PARTS], out)
 
 
-def _new_legs(transfers: DataFrame) -> DataFrame:
-    """Both sides of each transfer, with signed limbs in columns of their own."""
+def _legs(transfers: DataFrame) -> DataFrame:
+    """Both sides of each transfer, debits with negative parts; zero-address sides dropped."""
     sides = F.inline(F.expr("array(struct(0 as leg, from_address as address, -1L as sign), struct(1 as leg, to_address as address, 1L as sign))"))
     legs = transfers.select("*", sides).where(F.col("address") != ZERO_ADDRESS)
-    return legs.select(*_LEG, *[(F.col("amount_limbs")[j] * F.col("sign")).alias(d) for j, d in enumerate(_PARTS)])
+    return legs.withColumns({d: F.col(d) * F.col("sign") for d in _PARTS}).drop("sign", "from_address", "to_address")
 
 
 def _per_key(rows: DataFrame) -> DataFrame:
@@ -75,10 +79,11 @@ def _per_key(rows: DataFrame) -> DataFrame:
 def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
     """Per batch: fold what is final by now, keep the rest, and write the totals of the keys that changed.
 
-    The batch's legs are written to a table of their own first and read back from there, so that decoding isn't planned again for
-    each of the tables.  What a key holds, and what of it is final, is then added up once.
+    The batch's transfers are written to a table of their own first and read back from there, so that they are decoded once for all
+    tables.  Copies are removed before a transfer is split into its two sides.  What a key holds, and what of it is final, is then
+    added up once.
     """
-    stored = [*_LEG, *_PARTS]
+    stored = [*_TRANSFER, *_PARTS]
     sums = [*_PARTS, "sends", "last_block"]
 
     def process(logs: DataFrame, rollbacks: DataFrame, batch_id: int) -> None:
@@ -87,13 +92,12 @@ def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
         if forks and not drop_void(_folded(spark, t, batch_id), None, keep_flag=True, lookup=forks).where("void").isEmpty():
             raise RuntimeError("a rollback reaches below the finalized block")
         final, pending = _state(spark, t, batch_id)
-        transfers = decode_two_party(valid_two_party(logs)).select(
-            "stream_id", "seq", *BLOCK, "transaction_index", "log_index", "token_address", "from_address", "to_address", "amount_limbs"
-        )
-        transfers = drop_void(transfers, None, lookup=voids).join(_folded(spark, t, batch_id), BLOCK, "left_anti")
-        new = FD.write_and_read(_new_legs(transfers), t.new)
+        fresh = drop_void(valid_two_party(logs), None, lookup=voids).join(_folded(spark, t, batch_id), BLOCK, "left_anti")
+        transfers = decode_two_party(fresh).where((F.col("from_address") != ZERO_ADDRESS) | (F.col("to_address") != ZERO_ADDRESS))
+        transfers = transfers.select(*_TRANSFER, *[F.col("amount_limbs")[j].alias(d) for j, d in enumerate(_PARTS)])
+        new = FD.write_and_read(transfers, t.new)
         held = drop_void(pending, None, lookup=voids).select(*stored, F.lit(False).alias("fresh"))
-        held = held.unionByName(new.select(*stored, F.lit(True).alias("fresh"))).persist()
+        held = held.unionByName(new.select(*stored, F.lit(True).alias("fresh")))
 
         heads = F.broadcast(FD.finalized_heads(spark, feed))  # one row per stream
         done = held.join(heads, "stream_id").where("block_number <= watermark")
@@ -103,13 +107,13 @@ def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
 
         anew = batch_id % REWRITE == 0
         sent = F.col("leg") == 0
-        legs = once_per_log(held, [*LOG_IDENTITY, "leg"]).join(done.select(*BLOCK, F.lit(True).alias("done")), BLOCK, "left")
+        legs = _legs(once_per_log(held).join(done.select(*BLOCK, F.lit(True).alias("done")), BLOCK, "left"))
         rows = legs.select(
             *L.KEY, *_PARTS, sent.cast("bigint").alias("sends"), F.when(sent, F.col("block_number")).alias("last_block"),
             F.col("fresh").alias("changed"), F.lit(True).alias("counts"), F.coalesce("done", F.lit(False)).alias("final"),
         ).unionByName(final.select(*L.KEY, *sums, F.lit(False).alias("changed"), F.lit(True).alias("counts"), F.lit(anew).alias("final")))
         if forks:
-            lost = drop_void(pending, None, keep_flag=True, lookup=forks).where("void")
+            lost = _legs(drop_void(pending, None, keep_flag=True, lookup=forks).where("void"))
             gone = {"changed": F.lit(True), "counts": F.lit(False), "final": F.lit(False)}
             rows = rows.unionByName(lost.select(*L.KEY).distinct().withColumns(gone), allowMissingColumns=True)
         keyed = _per_key(rows).where("changed or final_rows > 0").persist()
@@ -119,8 +123,7 @@ def totals_batch(spark: SparkSession, feed: str, t: J.Tables):
         totals = keyed.where("changed").withColumn("deleted", F.col("rows") == 0)
         FD.write_batch(_with_amount(totals, "balance").select(*L.KEY, "balance", "deleted"), t.balances, batch_id)
         FD.write_batch(totals.select(*L.KEY, F.col("sends").alias("send_count"), "last_block", "deleted"), t.send_counts, batch_id)
-        for frame in (keyed, held):
-            frame.unpersist()
+        keyed.unpersist()
 
     return process
 
@@ -142,7 +145,7 @@ def read_compact(spark: SparkSession, feed: str, t: J.Tables) -> DataFrame:
     """The ledger's state: per key its finalized balance, the change above finality and the number of blocks in that."""
     last = J._progress(spark, t).agg(F.max("batch_id")).first()[0]
     final, pending = _state(spark, t, -1 if last is None else last + 1)
-    pending = once_per_log(drop_void(pending, FD.known_rollbacks(spark, feed)), [*LOG_IDENTITY, "leg"])
+    pending = _legs(once_per_log(drop_void(pending, FD.known_rollbacks(spark, feed))))
     settled = _with_amount(_added(final), "finalized_balance").select(*L.KEY, "finalized_balance")
     sums = [F.sum(d).alias(d) for d in _PARTS]
     open_ = pending.groupBy(*L.KEY).agg(*sums, F.count_distinct("block_number").alias("pending_blocks"))

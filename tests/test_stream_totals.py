@@ -116,3 +116,11 @@ def test_rows_read_back_hold_only_their_table(spark):
     assert sorted(map(tuple, back.collect())) == [(0, 2), (1, 2), (2, 2)]
     assert back.columns == made.columns and all("/batch_id=2/" in f for f in back.inputFiles())
     assert not totals.FD.write_and_read(made.limit(0), table, 2).count()  # a batch that comes again replaces its rows
+
+
+def test_a_transfer_is_stored_once_for_both_sides(spark):
+    feed, out = fresh_dir(spark, "feed"), fresh_dir(spark, "totals")
+    land(spark, feed, delivery(spark, "s", 1, 100, (Z, A, 9), (A, B, 4), (Z, Z, 1)))
+    t = totals.run_totals(spark, feed, out)
+    assert spark.read.parquet(t.pending).count() == 2  # one between zero addresses changes no balance
+    assert latest(spark, t) == {"A": ("5", 1, 100), "B": ("4", 0, None)}
